@@ -26,23 +26,27 @@ def distinct_lines(rows: DataFrame) -> DataFrame:
     return rows.groupBy("source", "line_no").agg(*aggs)
 
 
-def read_log_files(spark: SparkSession, paths, name_only: bool = False) -> DataFrame:
-    """Scan text files (plain or compressed) into ``(source, line_no, line)``.
+COMPRESSION_SUFFIX = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
 
-    LF, CRLF and a lone CR end a line; a final line end adds no line; blank
-    lines count. Undecodable bytes become U+FFFD. Line numbers run from 1 per
-    file. The scan is split-parallel: every split numbers its lines locally
-    with ``monotonically_increasing_id`` (consecutive within a partition), and a
+
+def read_log_files(spark: SparkSession, root: str, strip_compression: bool = True) -> DataFrame:
+    """Scan every text file under ``root`` (plain or compressed) into lines.
+
+    Output ``source, line_no, line``, where ``source`` is the file's path
+    relative to ``root`` (without a compression suffix when
+    ``strip_compression``). LF, CRLF and a lone CR end a line; a final line end
+    adds no line; blank lines count; a leading BOM is kept. Undecodable bytes
+    become U+FFFD. Line numbers run from 1 per file.
+
+    The scan is split-parallel: every split numbers its lines locally with
+    ``monotonically_increasing_id`` (consecutive within a partition), and a
     small table of per-split line counts, prefix-summed per file, gives each
     split its offset. That table has one row per split, so it is broadcast.
-
-    ``source`` is the full path, or only the file name with ``name_only``.
     """
-    if isinstance(paths, str):
-        paths = [paths]
     scan = (
         spark.read.schema(TEXT_SCHEMA)
-        .text(list(paths))
+        .option("recursiveFileLookup", "true")
+        .text(root)
         .select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
@@ -60,9 +64,16 @@ def read_log_files(spark: SparkSession, paths, name_only: bool = False) -> DataF
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
     numbered = scan.join(F.broadcast(splits.select("file", "block", "offset", "first_mid")), ["file", "block"])
-    source = F.regexp_extract("file", r"([^/]*)$", 1) if name_only else F.col("file")
+    prefix = root.rstrip("/") + "/"
+    rel = F.regexp_replace(F.col("file"), "^.*?" + _quote(prefix.split("://")[-1].lstrip("/")), "")
+    if strip_compression:
+        rel = F.regexp_replace(rel, COMPRESSION_SUFFIX, "")
     return numbered.select(
-        source.alias("source"),
+        rel.alias("source"),
         (F.col("offset") + F.col("_mid") - F.col("first_mid") + 1).alias("line_no"),
         F.col("line"),
     )
+
+
+def _quote(text: str) -> str:
+    return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
