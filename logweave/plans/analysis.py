@@ -33,7 +33,7 @@ def parsed_events(rows: DataFrame, settings: Settings = Settings()) -> DataFrame
     ``rows`` are collector rows (``source, line_no, line`` and optionally
     ``received_at``); repeated deliveries collapse first.
     """
-    ev = parse_events(distinct_lines(rows.select("source", "line_no", "line")), settings.chunk_lines)
+    ev = parse_events(distinct_lines(rows).select("source", "line_no", "line"), settings.chunk_lines)
     ti = template_input(F.col("message"), F.col("stack_trace"))
     return ev.withColumn("template_input", ti).withColumn("masked", mask(F.col("template_input")))
 

@@ -267,7 +267,7 @@ def sample_event_examples(spark: SparkSession, tables_dir: str, k: int = 3, seed
 
 def mine_syslog_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Templates of syslog messages, with records and distinct hosts per template."""
-    recs = syslog_records(load(spark, tables_dir, "syslog_lines").select("source", "line_no", "line"))
+    recs = syslog_records(load(spark, tables_dir, "syslog_lines"))
     recs = recs.withColumn("masked", mask(F.col("message")))
     templates, mapping = mine(recs, "masked", ("source", "line_no"))
     hosts = (

@@ -17,13 +17,16 @@ def distinct_lines(rows: DataFrame) -> DataFrame:
 
     A hash aggregate on the line key with map-side partial aggregation, so
     repeated deliveries collapse before the shuffle; the key is unique per
-    line, so even the largest file spreads over all partitions.
+    line, so even the largest file spreads over all partitions. Should two
+    deliveries of a line ever disagree, the earliest one (then the smaller
+    text) wins, so the result never depends on row order.
     """
-    cols = rows.columns
-    aggs = [F.any_value("line").alias("line")]
-    if "received_at" in cols:
-        aggs.append(F.min("received_at").alias("received_at"))
-    return rows.groupBy("source", "line_no").agg(*aggs)
+    if "received_at" in rows.columns:
+        first = F.min(F.struct("received_at", "line"))
+        return rows.groupBy("source", "line_no").agg(first.alias("_f")).select(
+            "source", "line_no", F.col("_f.line").alias("line"), F.col("_f.received_at").alias("received_at")
+        )
+    return rows.groupBy("source", "line_no").agg(F.min("line").alias("line"))
 
 
 COMPRESSION_SUFFIX = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
