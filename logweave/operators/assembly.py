@@ -20,6 +20,7 @@ Plan (one shuffle of the line data):
    per chunk plus continuation pieces, are shuffled again and merged.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,46 +36,70 @@ def _line_structs(lines_col: str) -> Column:
 
 def assemble_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
                    pattern: str = HEADER_PATTERN) -> DataFrame:
-    """Group distinct lines into events.
-
-    Input: ``source, line_no, line`` with one row per line. Output: one row per
-    event with ``source, line_start, line_end, n_lines`` and ``lines``, the
-    event's lines as a ``line_no``-sorted array of ``struct(line_no, line)``.
+    """Group lines into events.
+
+    Input: ``source, line_no, line`` and optionally ``received_at``; repeated
+    deliveries of a line are collapsed here (the earliest delivery wins, then
+    the smaller text). Output: one row per event with ``source, line_start,
+    line_end, n_lines`` and ``lines``, the event's lines as a ``line_no``-sorted
+    array of ``struct(line_no, line)``.
+
+    Raw rows are shuffled and sorted once, by ``(source, chunk)``. In that
+    order one window pass picks each line's first delivery, the running last
+    header and the chunk's last header; the fragments ``(source, chunk,
+    header)`` are then aggregated in place. A fragment whose header is not the
+    chunk's last is a complete event. The rest (at most one tail per chunk)
+    and the headerless head of each chunk, which continues the last header of
+    an earlier chunk, are merged by a second, small aggregation. Fragments are
+    persisted (memory, then disk) because both branches read them.
     """
     chunk = (F.col("line_no") / F.lit(chunk_lines)).cast("long")
-    marked = lines.select(
-        "source", "line_no", "line",
-        chunk.alias("chunk"),
-        F.when(is_header(F.col("line"), pattern), F.col("line_no")).alias("head"),
+    arrival = [F.col("received_at")] if "received_at" in lines.columns else []
+    spread = lines.withColumn("chunk", chunk).repartition("source", "chunk")
+    delivery = Window.partitionBy("source", "chunk", "line_no").orderBy(*arrival, F.col("line"))
+    firsts = spread.withColumn("_delivery", F.row_number().over(delivery)).where(F.col("_delivery") == 1)
+    head = F.when(is_header(F.col("line"), pattern), F.col("line_no"))
+    in_chunk = Window.partitionBy("source", "chunk").orderBy("line_no")
+    upto = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
+    whole = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = (
+        firsts.select("source", "chunk", "line_no", "line", head.alias("head"))
+        .withColumn("own_head", F.max("head").over(upto))
+        .withColumn("last_head", F.max("head").over(whole))
     )
-
-    earlier = Window.partitionBy("source").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = (
-        marked.groupBy("source", "chunk")
-        .agg(F.max("head").alias("last_head"))
-        .withColumn("carried", F.max("last_head").over(earlier))
+    fragments = (
+        marked.groupBy("source", "chunk", "own_head")
+        .agg(
+            F.max("line_no").alias("line_end"),
+            F.count(F.lit(1)).alias("n_lines"),
+            F.collect_list(F.struct("line_no", "line")).alias("lines"),
+            F.first("last_head").alias("last_head"),
+        )
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
 
-    upto = Window.partitionBy("source", "chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    located = (
-        marked.join(chunks, ["source", "chunk"])
-        .withColumn("line_start", F.coalesce(F.max("head").over(upto), F.col("carried")))
-        .where(F.col("line_start").isNotNull())
+    done = fragments.where(F.col("own_head") < F.col("last_head")).select(
+        "source", F.col("own_head").alias("line_start"), "line_end", "n_lines",
+        _line_structs("lines").alias("lines"),
     )
 
-    fragments = located.groupBy("source", "chunk", "line_start").agg(
-        F.max("line_no").alias("line_end"),
-        F.count(F.lit(1)).alias("n_lines"),
-        F.collect_list(F.struct("line_no", "line")).alias("lines"),
-        F.first("last_head").alias("last_head"),
+    earlier = Window.partitionBy("source").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (
+        fragments.groupBy("source", "chunk")
+        .agg(F.max("last_head").alias("last_head"))
+        .select("source", "chunk", F.max("last_head").over(earlier).alias("carried"))
+    )
+    tails = fragments.where(F.col("own_head") == F.col("last_head")).select(
+        "source", F.col("own_head").alias("line_start"), "line_end", "n_lines", "lines"
     )
-    own_chunk = (F.col("line_start") / F.lit(chunk_lines)).cast("long") == F.col("chunk")
-    complete = own_chunk & (F.col("line_start") < F.col("last_head"))
-    done = fragments.where(complete).select(
-        "source", "line_start", "line_end", "n_lines", _line_structs("lines").alias("lines")
+    heads = (
+        fragments.where(F.col("own_head").isNull())
+        .join(carry, ["source", "chunk"])
+        .where(F.col("carried").isNotNull())
+        .select("source", F.col("carried").alias("line_start"), "line_end", "n_lines", "lines")
     )
     merged = (
-        fragments.where(~complete)
+        tails.unionByName(heads)
         .groupBy("source", "line_start")
         .agg(
             F.max("line_end").alias("line_end"),

@@ -12,22 +12,26 @@ def is_header(line: Column, pattern: str = HEADER_PATTERN) -> Column:
     return line.rlike(pattern)
 
 
+_SEP = "\u0001"
+
+
 def header_fields(line: Column, pattern: str = HEADER_PATTERN) -> dict:
     """Columns extracted from a header line (meaningless for other lines).
 
-    ``method`` is null when there is no ``#method``; ``message`` is the text
-    after ':' and at most one white-space character, stripped at both ends.
+    The pattern is evaluated once: its six groups are packed into one string
+    and split, instead of one regex evaluation per field. ``method`` is null
+    when there is no ``#method``; ``message`` is the text after ':' and at most
+    one white-space character, stripped at both ends.
     """
-    def grp(i):
-        return F.regexp_extract(line, pattern, i)
-
+    packed = F.regexp_replace(line, pattern, _SEP.join(f"${i}" for i in range(1, 7)))
+    parts = F.split(packed, _SEP, 6)
     return {
-        "timestamp_raw": grp(1),
-        "thread_id": grp(2),
-        "level": grp(3),
-        "logger": grp(4),
-        "method": F.nullif(grp(5), F.lit("")),
-        "message": strip(grp(6)),
+        "timestamp_raw": parts[0],
+        "thread_id": parts[1],
+        "level": parts[2],
+        "logger": parts[3],
+        "method": F.nullif(parts[4], F.lit("")),
+        "message": strip(parts[5]),
     }
 
 

@@ -9,6 +9,7 @@ analysis materialize it once with :func:`logweave.session.stable`.
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,6 @@ from logweave.operators.events import BASE_COLUMNS, EVENT_COLUMNS, parse_events,
 from logweave.operators.masking import mask
 from logweave.operators.mining import DEFAULT_SIMILARITY, assign, mine
 from logweave.operators.rules import apply_rules, load_rules
-from logweave.sources.lines import distinct_lines
 from logweave.sources.tables import read_table
 
 
@@ -33,7 +33,8 @@ def parsed_events(rows: DataFrame, settings: Settings = Settings()) -> DataFrame
     ``rows`` are collector rows (``source, line_no, line`` and optionally
     ``received_at``); repeated deliveries collapse first.
     """
-    ev = parse_events(distinct_lines(rows).select("source", "line_no", "line"), settings.chunk_lines)
+    cols = [c for c in ("source", "line_no", "line", "received_at") if c in rows.columns]
+    ev = parse_events(rows.select(*cols), settings.chunk_lines)
     ti = template_input(F.col("message"), F.col("stack_trace"))
     return ev.withColumn("template_input", ti).withColumn("masked", mask(F.col("template_input")))
 
@@ -49,7 +50,8 @@ def with_templates(events: DataFrame, settings: Settings = Settings()):
 
 def analyze(rows: DataFrame, rules, settings: Settings = Settings(), keep_extra: bool = False) -> DataFrame:
     """The full events table: assembled, parsed, templated, with rules applied."""
-    ev, _ = with_templates(parsed_events(rows, settings), settings)
+    parsed = parsed_events(rows, settings).persist(StorageLevel.MEMORY_AND_DISK)
+    ev, _ = with_templates(parsed, settings)
     ev = ev.withColumn("tags", F.array().cast("array<string>")).withColumn("ignored", F.lit(False))
     out = apply_rules(ev, rules)
     if keep_extra:
