@@ -85,3 +85,11 @@ def test_utc_buckets(spark):
     row = df.select(utc_day(ts).cast("string").alias("d"), F.unix_micros(utc_hour(ts)).alias("h")).first()
     assert row.d == "2025-09-02"
     assert row.h % 3_600_000_000 == 0
+
+
+@pytest.mark.parametrize("small_rows", [0, 10_000])
+def test_number_rows_both_paths(spark, small_rows):
+    from logweave.operators.numbering import number_rows
+    df = spark.range(0, 3000).select((F.col("id") * 7919 % 3001).alias("k")).repartition(7)
+    got = number_rows(df, ["k"], "n", small_rows=small_rows).collect()
+    assert sorted((r.k, r.n) for r in got) == [(k, i + 1) for i, k in enumerate(sorted(r.k for r in got))]
