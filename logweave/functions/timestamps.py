@@ -109,3 +109,17 @@ def utc_day(ts: Column) -> Column:
 def utc_hour(ts: Column) -> Column:
     """Instant truncated to its UTC hour."""
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(US_PER_HOUR)) * F.lit(US_PER_HOUR))
+
+
+def utc_text(us: Column) -> Column:
+    """``YYYY-MM-DD HH:MM:SS.ffffff`` in UTC of epoch microseconds, without the session time zone."""
+    day = F.floor(us / F.lit(US_PER_DAY))
+    tod = us - day * F.lit(US_PER_DAY)
+    return F.format_string(
+        "%s %02d:%02d:%02d.%06d",
+        F.date_from_unix_date(day.cast("int")).cast("string"),
+        (tod / F.lit(US_PER_HOUR)).cast("int"),
+        ((tod % F.lit(US_PER_HOUR)) / F.lit(60 * US_PER_SECOND)).cast("int"),
+        ((tod % F.lit(60 * US_PER_SECOND)) / F.lit(US_PER_SECOND)).cast("int"),
+        (tod % F.lit(US_PER_SECOND)).cast("int"),
+    )

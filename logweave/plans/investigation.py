@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.text import host_of
-from logweave.functions.timestamps import parse_moment, utc_hour
+from logweave.functions.timestamps import parse_moment, utc_hour, utc_text
 from logweave.operators import analytics as A
 from logweave.operators.mining import mine
 from logweave.plans.analysis import Settings, events_table, load, parsed_events
@@ -134,7 +134,7 @@ def incident_context_bundles(spark: SparkSession, tables_dir: str, settings: Set
     )
     header = F.concat(
         F.lit("Incident "), F.col("incident_id").cast("string"), F.lit(" on "), F.col("host"),
-        F.lit(" at "), F.coalesce(F.date_format(F.timestamp_micros(F.col("at_us")), "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit("?")),
+        F.lit(" at "), utc_text(F.col("at_us")),
         F.lit(" UTC"),
     )
     return (

@@ -93,3 +93,14 @@ def test_number_rows_both_paths(spark, small_rows):
     df = spark.range(0, 3000).select((F.col("id") * 7919 % 3001).alias("k")).repartition(7)
     got = number_rows(df, ["k"], "n", small_rows=small_rows).collect()
     assert sorted((r.k, r.n) for r in got) == [(k, i + 1) for i, k in enumerate(sorted(r.k for r in got))]
+
+
+def test_utc_text(spark):
+    from logweave.functions.timestamps import utc_text
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(1_757_000_000_123_456,), (0,), (-1,)], "us long")
+        got = [r.s for r in df.select(utc_text(F.col("us")).alias("s")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == ["2025-09-04 15:33:20.123456", "1970-01-01 00:00:00.000000", "1969-12-31 23:59:59.999999"]
