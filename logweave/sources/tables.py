@@ -31,11 +31,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``tables_dir`` with its fixed schema."""
-    df = spark.read.parquet(table_path(tables_dir, name))
+    """Read table ``name`` from ``tables_dir`` with its fixed schema (no inference)."""
     schema = SCHEMAS.get(name)
-    if schema is None:
-        return df
-    cols = [c.strip().split(" ")[0] for c in schema.split(",")]
-    types = [c.strip().split(" ", 1)[1] for c in schema.split(",")]
-    return df.select(*[df[c].cast(t).alias(c) for c, t in zip(cols, types)])
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(tables_dir, name))
