@@ -96,13 +96,12 @@ def _cluster_block_frame(similarity: float):
     return run
 
 
-def mine(events: DataFrame, text_col: str = "masked", order_cols=("source", "line_start"),
-         similarity: float = DEFAULT_SIMILARITY):
-    """Mine templates from the ``text_col`` of ``events``.
+def cluster_distinct_texts(events: DataFrame, text_col: str = "masked", order_cols=("source", "line_start"),
+                           similarity: float = DEFAULT_SIMILARITY) -> DataFrame:
+    """One row per distinct text: its count, first position, block and cluster.
 
-    Returns ``(templates, mapping)``: ``templates`` has ``template_id, template,
-    size`` (events per template); ``mapping`` has ``masked, template_id,
-    template`` with one row per distinct text.
+    Output: ``masked, n, first_source, first_line_start, n_tokens, block,
+    local_id, template`` (``template`` is the cluster's final text).
     """
     first = F.min(F.struct(*[F.col(c) for c in order_cols]))
     distinct = events.groupBy(F.col(text_col).alias("masked")).agg(
@@ -120,10 +119,20 @@ def mine(events: DataFrame, text_col: str = "masked", order_cols=("source", "lin
     clustered = blocked.groupBy("n_tokens", "block").applyInPandas(
         _cluster_block_frame(similarity), _BLOCK_OUT
     )
-    joined = clustered.join(blocked.select("masked", "n", "first_source", "first_line_start"), "masked")
+    return clustered.join(blocked.select("masked", "n", "first_source", "first_line_start"), "masked")
+
+
+def mine(events: DataFrame, text_col: str = "masked", order_cols=("source", "line_start"),
+         similarity: float = DEFAULT_SIMILARITY):
+    """Mine templates from the ``text_col`` of ``events``.
+
+    Returns ``(templates, mapping)``: ``templates`` has ``template_id, template,
+    size`` (events per template); ``mapping`` has ``masked, template_id,
+    template`` with one row per distinct text.
+    """
     # The clustering runs in Python once; later branches reuse the persisted
     # result. It is deterministic, so a lost block is recomputed identically.
-    joined = joined.persist(StorageLevel.MEMORY_AND_DISK)
+    joined = cluster_distinct_texts(events, text_col, order_cols, similarity).persist(StorageLevel.MEMORY_AND_DISK)
     clusters = joined.groupBy("n_tokens", "block", "local_id").agg(
         F.any_value("template").alias("template"),
         F.sum("n").alias("size"),
