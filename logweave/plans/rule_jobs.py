@@ -111,18 +111,25 @@ def reapply(events: DataFrame, rules) -> DataFrame:
     return fresh.withColumn("changed", changed).drop("_old_level", "_old_tags", "_old_ignored")
 
 
-def merge_reapplied(spark: SparkSession, table_path: str, reapplied: DataFrame, out_path: str) -> None:
-    """Write the events table with re-ruled rows merged in by ``(source, line_start)``.
+def merge_reapplied(spark: SparkSession, table_path: str, reapplied: DataFrame) -> int:
+    """Merge re-ruled rows into the events table at ``table_path`` by ``(source, line_start)``.
 
-    Only date partitions holding a changed row are rewritten; unchanged
-    partitions are left untouched.
+    Only date partitions holding a changed row are rewritten (dynamic
+    partition overwrite); the others are left untouched. The merged
+    partitions are checkpointed first, so the write never reads the files it
+    replaces. Returns the number of changed rows.
     """
     from logweave.functions.timestamps import utc_day
+    from logweave.session import stable
 
-    changed = reapplied.where("changed").withColumn("event_date", utc_day(F.col("timestamp")))
-    touched = changed.select("event_date").distinct()
+    changed = stable(reapplied.where("changed").withColumn("event_date", utc_day(F.col("timestamp"))))
+    n_changed = changed.count()
+    if n_changed == 0:
+        return 0
     stored = spark.read.parquet(table_path)
+    touched = changed.select("event_date").distinct()
     rows = stored.join(touched, stored["event_date"].eqNullSafe(touched["event_date"]), "left_semi")
     keep = rows.join(changed.select("source", "line_start"), ["source", "line_start"], "left_anti")
-    merged = keep.unionByName(changed.select(*keep.columns))
-    write_table(merged, out_path, ["event_date"])
+    merged = stable(keep.unionByName(changed.select(*keep.columns)))
+    write_table(merged, table_path, ["event_date"])
+    return n_changed
