@@ -5,7 +5,10 @@ Lines arrive in any order and may be hours late, so an event can grow, shrink
 Each micro-batch (``foreachBatch``, idempotent per batch id):
 
 1. De-duplicates its rows and keeps only lines not stored yet (anti-join with
-   the line store), appending them under ``lines/batch_id=<id>``.
+   the line store), appending them under ``lines/batch_id=<id>``. Every
+   folder of the store is split into buckets by a hash of the file, and a
+   batch reads only the buckets of the files it touched, so its cost follows
+   the files it changes, not the stored history.
 2. For every file touched, finds the start of the region to rebuild: the
    event holding the earliest new line (line 0 when the new line precedes all
    events). Lines before it cannot change.
@@ -28,6 +31,12 @@ from logweave.plans.analysis import Settings, analyze_without_templates
 from logweave.sources.lines import distinct_lines
 
 LINES_SCHEMA = "source string, line_no bigint, line string, received_at timestamp"
+BUCKETS = 64
+
+
+def bucket_of(source) -> F.Column:
+    """Storage bucket of a file: every folder of the store is split by it."""
+    return F.pmod(F.xxhash64(source), F.lit(BUCKETS)).cast("int")
 
 
 class EventStore:
@@ -41,10 +50,10 @@ class EventStore:
         base = f"{self.root}/{part}"
         return base if batch_id is None else f"{base}/batch_id={batch_id}"
 
-    def _read(self, part: str, schema: str = None, exclude: int = None) -> DataFrame:
+    def _read(self, part: str, schema: str = None, exclude: int = None, buckets=None) -> DataFrame:
         reader = self.spark.read
         if schema:
-            reader = reader.schema(schema + ", batch_id long")
+            reader = reader.schema(schema + (", batch_id long, bucket int" if part != "level_counts" else ", batch_id long"))
         try:
             df = reader.option("basePath", self.path(part)).parquet(self.path(part))
         except Exception as exc:
@@ -53,15 +62,17 @@ class EventStore:
             raise
         if exclude is not None:
             df = df.where(F.col("batch_id") != exclude)
+        if buckets is not None:
+            df = df.where(F.col("bucket").isin(list(buckets)))
         return df
 
-    def lines(self, exclude: int = None) -> DataFrame:
-        return self._read("lines", LINES_SCHEMA, exclude)
+    def lines(self, exclude: int = None, buckets=None) -> DataFrame:
+        return self._read("lines", LINES_SCHEMA, exclude, buckets)
 
-    def view(self, exclude: int = None) -> DataFrame:
-        """Current events: every row not covered by a later batch."""
-        events = self._read("events", exclude=exclude)
-        covers = self._read("covers", exclude=exclude)
+    def view(self, exclude: int = None, buckets=None) -> DataFrame:
+        """Current events: every row not covered by a later batch (of the given buckets)."""
+        events = self._read("events", exclude=exclude, buckets=buckets)
+        covers = self._read("covers", exclude=exclude, buckets=buckets)
         if events is None:
             return None
         later = Window.partitionBy("source").orderBy(F.desc("batch_id")).rowsBetween(Window.unboundedPreceding, -1)
@@ -69,7 +80,7 @@ class EventStore:
         current = events.join(bounds, ["source", "batch_id"], "left").where(
             F.col("later_start").isNull() | (F.col("line_start") < F.col("later_start"))
         )
-        return current.drop("later_start", "batch_id")
+        return current.drop("later_start", "batch_id", "bucket")
 
 
 def _active_level_counts(events: DataFrame) -> DataFrame:
@@ -79,13 +90,18 @@ def _active_level_counts(events: DataFrame) -> DataFrame:
 def process_batch(store: EventStore, rules, rows: DataFrame, batch_id: int,
                   settings: Settings = Settings()) -> None:
     spark = store.spark
-    fresh = distinct_lines(rows.select("source", "line_no", "line", "received_at"))
-    stored = store.lines(exclude=batch_id)
+    fresh = distinct_lines(rows.select("source", "line_no", "line", "received_at")).withColumn(
+        "bucket", bucket_of(F.col("source"))
+    ).cache()
+    # At most BUCKETS values: every later read is limited to these partitions.
+    buckets = sorted(r.bucket for r in fresh.select("bucket").distinct().collect())
+    stored = store.lines(exclude=batch_id, buckets=buckets)
     new = fresh if stored is None else fresh.join(stored.select("source", "line_no"), ["source", "line_no"], "left_anti")
-    new.write.mode("overwrite").parquet(store.path("lines", batch_id))
+    new.write.mode("overwrite").partitionBy("bucket").parquet(store.path("lines", batch_id))
+    fresh.unpersist()
     new = spark.read.parquet(store.path("lines", batch_id))
 
-    before = store.view(exclude=batch_id)
+    before = store.view(exclude=batch_id, buckets=buckets)
     earliest = new.groupBy("source").agg(F.min("line_no").alias("first_new"))
     if before is None:
         starts = earliest.select("source", F.lit(0).cast("long").alias("start"))
@@ -97,20 +113,22 @@ def process_batch(store: EventStore, rules, rows: DataFrame, batch_id: int,
                 "source", "left",
             ).select("source", F.coalesce(F.col("s"), F.lit(0)).cast("long").alias("start"))
         )
-    starts = starts.cache()
-    starts.withColumn("batch_id", F.lit(batch_id)).drop("batch_id").write.mode("overwrite").parquet(store.path("covers", batch_id))
+    starts = starts.withColumn("bucket", bucket_of(F.col("source"))).cache()
+    starts.write.mode("overwrite").partitionBy("bucket").parquet(store.path("covers", batch_id))
 
-    all_lines = store.lines()
-    region = all_lines.join(starts, "source").where(F.col("line_no") >= F.col("start"))
+    all_lines = store.lines(buckets=buckets)
+    region = all_lines.join(starts.drop("bucket"), "source").where(F.col("line_no") >= F.col("start"))
     rebuilt = analyze_without_templates(region.select("source", "line_no", "line", "received_at"), rules, settings)
-    rebuilt.write.mode("overwrite").parquet(store.path("events", batch_id))
-    rebuilt = spark.read.parquet(store.path("events", batch_id))
+    rebuilt.withColumn("bucket", bucket_of(F.col("source"))).write.mode("overwrite").partitionBy("bucket").parquet(
+        store.path("events", batch_id)
+    )
+    rebuilt = spark.read.parquet(store.path("events", batch_id)).drop("bucket")
 
     old_region = None
     if before is not None:
-        old_region = before.join(starts, "source").where(F.col("line_start") >= F.col("start"))
+        old_region = before.join(starts.drop("bucket"), "source").where(F.col("line_start") >= F.col("start"))
     _update_level_counts(store, batch_id, old_region, rebuilt)
-    _append_alerts(store, batch_id, rebuilt, all_lines)
+    _append_alerts(store, batch_id, rebuilt, all_lines, buckets)
     starts.unpersist()
 
 
@@ -127,16 +145,18 @@ def _update_level_counts(store: EventStore, batch_id: int, old_region, rebuilt)
     snapshot.coalesce(1).write.mode("overwrite").parquet(store.path("level_counts", batch_id))
 
 
-def _append_alerts(store: EventStore, batch_id: int, rebuilt: DataFrame, all_lines: DataFrame) -> None:
+def _append_alerts(store: EventStore, batch_id: int, rebuilt: DataFrame, all_lines: DataFrame, buckets) -> None:
     fatal = rebuilt.where(~F.col("ignored") & F.col("level").isin(*FATAL_LEVELS))
-    seen = store._read("alerts", exclude=batch_id)
+    seen = store._read("alerts", exclude=batch_id, buckets=buckets)
     if seen is not None:
         fatal = fatal.join(seen.select("source", "line_start"), ["source", "line_start"], "left_anti")
     arrivals = all_lines.select("source", F.col("line_no").alias("line_start"), F.col("received_at").alias("first_received_at"))
     alerts = fatal.join(arrivals, ["source", "line_start"]).select(
         "source", "line_start", "timestamp", "level", "message", "first_received_at"
     )
-    alerts.write.mode("overwrite").parquet(store.path("alerts", batch_id))
+    alerts.withColumn("bucket", bucket_of(F.col("source"))).write.mode("overwrite").partitionBy("bucket").parquet(
+        store.path("alerts", batch_id)
+    )
 
 
 def start_ingest(lines_stream: DataFrame, rules, root: str, checkpoint: str,
@@ -163,7 +183,7 @@ def fatal_alerts(store: EventStore) -> DataFrame:
     """Alerts for events that are fatal in the current table, once each."""
     current = store.view()
     fatal = current.where(~F.col("ignored") & F.col("level").isin(*FATAL_LEVELS))
-    alerts = store._read("alerts").groupBy("source", "line_start").agg(F.min("first_received_at").alias("first_received_at"))
+    alerts = store._read("alerts").drop("bucket").groupBy("source", "line_start").agg(F.min("first_received_at").alias("first_received_at"))
     lag = (F.unix_micros("first_received_at") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
     return fatal.join(alerts, ["source", "line_start"]).select(
         "source", "line_start", "timestamp", "level", "message", "first_received_at", lag.alias("lag_seconds")
@@ -171,4 +191,4 @@ def fatal_alerts(store: EventStore) -> DataFrame:
 
 
 def header_arrivals(store: EventStore) -> DataFrame:
-    return store.lines().select("source", F.col("line_no").alias("line_start"), F.col("received_at").alias("first_received_at"))
+    return store.lines().drop("bucket").select("source", F.col("line_no").alias("line_start"), F.col("received_at").alias("first_received_at"))
