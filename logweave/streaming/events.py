@@ -15,7 +15,9 @@ Each micro-batch (``foreachBatch``, idempotent per batch id):
 3. Re-assembles and re-rules only that tail of each touched file, writes the
    events under ``events/batch_id=<id>`` and a cover row ``(source, start)``.
 4. Updates the running level counts by the difference between the region's
-   old and new active events, and appends one alert per newly seen fatal event.
+   old and new active events, appends one alert per newly seen fatal event,
+   and emits the masked-message counts of every UTC hour that closed (its end
+   plus two hours passed on the arrival clock).
 
 The current table is the log of versions filtered by covers: an event row of
 batch ``b`` is current unless a later batch covers its file from a line at or
@@ -27,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.patterns import FATAL_LEVELS
+from logweave.functions.timestamps import US_PER_HOUR
 from logweave.plans.analysis import Settings, analyze_without_templates
 from logweave.sources.lines import distinct_lines
 
@@ -53,7 +56,8 @@ class EventStore:
     def _read(self, part: str, schema: str = None, exclude: int = None, buckets=None) -> DataFrame:
         reader = self.spark.read
         if schema:
-            reader = reader.schema(schema + (", batch_id long, bucket int" if part != "level_counts" else ", batch_id long"))
+            bucketed = part not in ("level_counts", "progress", "hourly")
+            reader = reader.schema(schema + (", batch_id long, bucket int" if bucketed else ", batch_id long"))
         try:
             df = reader.option("basePath", self.path(part)).parquet(self.path(part))
         except Exception as exc:
@@ -119,6 +123,8 @@ def process_batch(store: EventStore, rules, rows: DataFrame, batch_id: int,
     all_lines = store.lines(buckets=buckets)
     region = all_lines.join(starts.drop("bucket"), "source").where(F.col("line_no") >= F.col("start"))
     rebuilt = analyze_without_templates(region.select("source", "line_no", "line", "received_at"), rules, settings)
+    arrivals = region.select("source", F.col("line_no").alias("line_start"), F.col("received_at").alias("first_received_at"))
+    rebuilt = rebuilt.join(arrivals, ["source", "line_start"], "left")
     rebuilt.withColumn("bucket", bucket_of(F.col("source"))).write.mode("overwrite").partitionBy("bucket").parquet(
         store.path("events", batch_id)
     )
@@ -128,7 +134,8 @@ def process_batch(store: EventStore, rules, rows: DataFrame, batch_id: int,
     if before is not None:
         old_region = before.join(starts.drop("bucket"), "source").where(F.col("line_start") >= F.col("start"))
     _update_level_counts(store, batch_id, old_region, rebuilt)
-    _append_alerts(store, batch_id, rebuilt, all_lines, buckets)
+    _append_alerts(store, batch_id, rebuilt, buckets)
+    _emit_closed_hours(store, batch_id, rows)
     starts.unpersist()
 
 
@@ -145,20 +152,61 @@ def _update_level_counts(store: EventStore, batch_id: int, old_region, rebuilt)
     snapshot.coalesce(1).write.mode("overwrite").parquet(store.path("level_counts", batch_id))
 
 
-def _append_alerts(store: EventStore, batch_id: int, rebuilt: DataFrame, all_lines: DataFrame, buckets) -> None:
+def _append_alerts(store: EventStore, batch_id: int, rebuilt: DataFrame, buckets) -> None:
     fatal = rebuilt.where(~F.col("ignored") & F.col("level").isin(*FATAL_LEVELS))
     seen = store._read("alerts", exclude=batch_id, buckets=buckets)
     if seen is not None:
         fatal = fatal.join(seen.select("source", "line_start"), ["source", "line_start"], "left_anti")
-    arrivals = all_lines.select("source", F.col("line_no").alias("line_start"), F.col("received_at").alias("first_received_at"))
-    alerts = fatal.join(arrivals, ["source", "line_start"]).select(
-        "source", "line_start", "timestamp", "level", "message", "first_received_at"
-    )
+    alerts = fatal.select("source", "line_start", "timestamp", "level", "message", "first_received_at")
     alerts.withColumn("bucket", bucket_of(F.col("source"))).write.mode("overwrite").partitionBy("bucket").parquet(
         store.path("alerts", batch_id)
     )
 
 
+CLOSE_AFTER_HOURS = 2
+
+
+def _emit_closed_hours(store: EventStore, batch_id: int, rows: DataFrame,
+                       close_after_hours: int = CLOSE_AFTER_HOURS) -> None:
+    """Write the hourly masked-message counts of every hour closed by this batch.
+
+    The arrival clock is the latest ``received_at`` seen so far. An hour closes
+    once the clock passes its end plus ``close_after_hours``; its count takes
+    the active events of that hour whose header arrived before the close, so
+    later arrivals are dropped as too late. Each hour is emitted once.
+    """
+    spark = store.spark
+    seen = rows.agg(F.max(F.unix_micros("received_at"))).first()[0]
+    progress = store._read("progress", "clock long, closed_until long", exclude=batch_id)
+    prev_clock, prev_closed = None, None
+    if progress is not None:
+        last = progress.orderBy(F.desc("batch_id")).limit(1).collect()
+        if last:
+            prev_clock, prev_closed = last[0]["clock"], last[0]["closed_until"]
+    clock = max(v for v in (seen, prev_clock) if v is not None) if (seen or prev_clock) else None
+    if clock is None:
+        return
+    closed_until = ((clock - close_after_hours * US_PER_HOUR) // US_PER_HOUR) * US_PER_HOUR
+    spark.createDataFrame([(clock, closed_until)], "clock long, closed_until long").coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(store.path("progress", batch_id))
+    lo = prev_closed if prev_closed is not None else None
+    if lo is not None and closed_until <= lo:
+        return
+    hour_us = F.floor(F.unix_micros("timestamp") / F.lit(US_PER_HOUR)) * F.lit(US_PER_HOUR)
+    ev = store.view().where(~F.col("ignored") & F.col("timestamp").isNotNull())
+    in_range = hour_us + F.lit(US_PER_HOUR) <= F.lit(closed_until)
+    if lo is not None:
+        in_range = in_range & (hour_us + F.lit(US_PER_HOUR) > F.lit(lo))
+    on_time = F.unix_micros("first_received_at") <= hour_us + F.lit((1 + close_after_hours) * US_PER_HOUR)
+    counts = (
+        ev.where(in_range & on_time)
+        .groupBy(F.timestamp_micros(hour_us).alias("hour"), "masked")
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+    counts.write.mode("overwrite").parquet(store.path("hourly", batch_id))
+
+
 def start_ingest(lines_stream: DataFrame, rules, root: str, checkpoint: str,
                  settings: Settings = Settings(), available_now: bool = True):
     """Start the ingestion query; returns ``(query, store)``."""
@@ -192,3 +240,8 @@ def fatal_alerts(store: EventStore) -> DataFrame:
 
 def header_arrivals(store: EventStore) -> DataFrame:
     return store.lines().drop("bucket").select("source", F.col("line_no").alias("line_start"), F.col("received_at").alias("first_received_at"))
+
+
+def emitted_hourly_counts(store: EventStore) -> DataFrame:
+    """The hourly counts emitted as hours closed, each hour once."""
+    return store._read("hourly", "hour timestamp, masked string, count long").drop("batch_id")

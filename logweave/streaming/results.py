@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logweave.functions.timestamps import US_PER_HOUR, epoch_us, utc_hour
 from logweave.plans.correlation import fatal_pairs, incident_event_rows
 from logweave.functions.text import host_of
-from logweave.streaming.events import EventStore, header_arrivals
+from logweave.streaming.events import EventStore
 
 CLOSE_AFTER_HOURS = 2
 
@@ -19,7 +19,6 @@ def message_hourly_counts(store: EventStore, close_after_hours: int = CLOSE_AFTE
     the hour was closed and emitted.
     """
     ev = store.view().where(~F.col("ignored") & F.col("timestamp").isNotNull())
-    ev = ev.join(header_arrivals(store), ["source", "line_start"])
     hour = utc_hour(F.col("timestamp"))
     closes = epoch_us(hour) + F.lit((1 + close_after_hours) * US_PER_HOUR)
     on_time = epoch_us(F.col("first_received_at")) <= closes
@@ -28,7 +27,7 @@ def message_hourly_counts(store: EventStore, close_after_hours: int = CLOSE_AFTE
 
 def new_message_alerts(store: EventStore) -> DataFrame:
     """One alert per distinct masked message: its first arrival and event."""
-    ev = store.view().join(header_arrivals(store), ["source", "line_start"])
+    ev = store.view()
     first = F.min(F.struct("first_received_at", "source", "line_start"))
     return ev.groupBy("masked").agg(first.alias("f"), F.count(F.lit(1)).alias("events")).select(
         "masked", F.col("f.first_received_at").alias("first_received_at"),
