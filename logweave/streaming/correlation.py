@@ -65,3 +65,55 @@ def current_pairs(pairs: DataFrame, current_events: DataFrame) -> DataFrame:
     """Emitted pairs whose anchor is still fatal in the current events table."""
     fatal = current_events.where(~F.col("ignored") & F.col("level").isin(*FATAL_LEVELS)).select("source", "line_start")
     return pairs.join(fatal, ["source", "line_start"], "left_semi")
+
+
+EVENT_VERSION_SCHEMA = (
+    "source string, line_start bigint, line_end bigint, timestamp timestamp, timestamp_raw string, "
+    "thread_id string, level string, logger string, method string, message string, stack_trace string, "
+    "raw string, template_id bigint, template string, tags array<string>, ignored boolean, masked string, "
+    "first_received_at timestamp, batch_id long, bucket int"
+)
+
+
+def incident_event_stream(incidents: DataFrame, event_versions: DataFrame, max_window_hours: int = 24,
+                          lateness: str = "36 hours") -> DataFrame:
+    """Pairs of filed incidents and event versions inside each incident's window.
+
+    ``incidents`` has ``incident_id, host, at, before_s, after_s``. The exact
+    window ``[at - before_s, at + after_s]`` is applied per pair; the constant
+    outer bound of ``max_window_hours`` on each side lets Spark evict join
+    state once the watermarks pass it.
+    """
+    i = incidents.where(F.col("at").isNotNull()).withWatermark("at", lateness)
+    e = event_versions.where(F.col("timestamp").isNotNull()).select(
+        "source", "line_start", host_of(F.col("source")).alias("e_host"), F.col("timestamp").alias("e_ts"),
+    ).withWatermark("e_ts", lateness)
+    outer = F.expr(f"INTERVAL {int(max_window_hours)} HOURS")
+    cond = (
+        (F.col("host") == F.col("e_host"))
+        & (F.col("e_ts") >= F.col("at") - outer)
+        & (F.col("e_ts") <= F.col("at") + outer)
+        & (F.unix_micros("e_ts") >= F.unix_micros("at") - F.col("before_s") * F.lit(1_000_000))
+        & (F.unix_micros("e_ts") <= F.unix_micros("at") + F.col("after_s") * F.lit(1_000_000))
+    )
+    return i.join(e, cond, "inner").select("incident_id", "source", "line_start")
+
+
+def start_incident_windows(incidents: DataFrame, event_versions: DataFrame, out_path: str, checkpoint: str,
+                           available_now: bool = True):
+    writer = (
+        incident_event_stream(incidents, event_versions)
+        .writeStream.format("parquet")
+        .option("path", out_path)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def current_incident_windows(pairs: DataFrame, current_events: DataFrame) -> DataFrame:
+    """Emitted (incident, event) pairs with the event's current fields, once each."""
+    return pairs.distinct().join(current_events, ["source", "line_start"]).select(
+        "incident_id", "source", "line_start", "timestamp", "level", "ignored"
+    )
