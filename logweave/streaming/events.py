@@ -135,6 +135,7 @@ def process_batch(store: EventStore, rules, rows: DataFrame, batch_id: int,
         old_region = before.join(starts.drop("bucket"), "source").where(F.col("line_start") >= F.col("start"))
     _update_level_counts(store, batch_id, old_region, rebuilt)
     _append_alerts(store, batch_id, rebuilt, buckets)
+    _append_new_messages(store, batch_id, rebuilt)
     _emit_closed_hours(store, batch_id, rows)
     starts.unpersist()
 
@@ -163,6 +164,33 @@ def _append_alerts(store: EventStore, batch_id: int, rebuilt: DataFrame, buckets
     )
 
 
+def _append_new_messages(store: EventStore, batch_id: int, rebuilt: DataFrame) -> None:
+    """Alert once per masked message never seen before, with its first event.
+
+    The message store is bucketed by a hash of the text; a batch reads only
+    the buckets of the texts it saw.
+    """
+    firsts = rebuilt.groupBy("masked").agg(
+        F.min(F.struct("first_received_at", "source", "line_start")).alias("f")
+    ).select(
+        "masked", F.col("f.first_received_at").alias("first_received_at"),
+        F.col("f.source").alias("source"), F.col("f.line_start").alias("line_start"),
+        bucket_of(F.col("masked")).alias("bucket"),
+    ).cache()
+    buckets = sorted(r.bucket for r in firsts.select("bucket").distinct().collect())
+    seen = store._read("messages", "masked string, first_received_at timestamp, source string, line_start bigint",
+                       exclude=batch_id, buckets=buckets)
+    fresh = firsts if seen is None else firsts.join(seen.select("masked"), "masked", "left_anti")
+    fresh.write.mode("overwrite").partitionBy("bucket").parquet(store.path("messages", batch_id))
+    firsts.unpersist()
+
+
+def new_message_alerts(store: EventStore) -> DataFrame:
+    """The alerts raised as new messages arrived, one per masked text."""
+    return store._read("messages", "masked string, first_received_at timestamp, source string, line_start bigint") \
+        .drop("batch_id", "bucket")
+
+
 CLOSE_AFTER_HOURS = 2
 
 
