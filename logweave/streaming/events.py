@@ -259,9 +259,9 @@ def fatal_alerts(store: EventStore) -> DataFrame:
     """Alerts for events that are fatal in the current table, once each."""
     current = store.view()
     fatal = current.where(~F.col("ignored") & F.col("level").isin(*FATAL_LEVELS))
-    alerts = store._read("alerts").drop("bucket").groupBy("source", "line_start").agg(F.min("first_received_at").alias("first_received_at"))
+    alerted = store._read("alerts").select("source", "line_start").distinct()
     lag = (F.unix_micros("first_received_at") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
-    return fatal.join(alerts, ["source", "line_start"]).select(
+    return fatal.join(alerted, ["source", "line_start"], "left_semi").select(
         "source", "line_start", "timestamp", "level", "message", "first_received_at", lag.alias("lag_seconds")
     )
 
