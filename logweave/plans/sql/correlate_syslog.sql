@@ -22,5 +22,5 @@ WITH syslog_firsts AS (
     FROM records WHERE timestamp IS NOT NULL
 )
 SELECT row_number() OVER (ORDER BY delay_us, source, line_no) AS rank, source, line_no, delay_us,
-    delay_us / 1000000.0 AS delay_seconds, raw
+    delay_us::DOUBLE / 1e6 AS delay_seconds, raw
 FROM near WHERE abs(delay_us) < 313000000
