@@ -26,3 +26,19 @@ def test_security_alerts_count_syslog_signals(spark):
                 want[(r.source.split("/")[0], kind, hour)] += 1
                 break
     assert got == dict(want)
+
+
+def test_context_bundles_agree_with_windows_and_matches(spark):
+    from logweave.plans.correlation import incident_syslog_matches, incident_windows
+    from logweave.plans.investigation import incident_context_bundles
+
+    d = data_dir("sf0.01")
+    bundles = {r.incident_id: r for r in incident_context_bundles(spark, d).collect()}
+    fatal = Counter(r.incident_id for r in incident_windows(spark, d).collect()
+                    if not r.ignored and r.level in ("SEVERE", "FATAL", "ERROR"))
+    matches = Counter(r.incident_id for r in incident_syslog_matches(spark, d).collect())
+    assert bundles
+    for incident_id, b in bundles.items():
+        assert b.fatal_events == fatal.get(incident_id, 0)
+        assert b.syslog_lines == matches.get(incident_id, 0)
+        assert b.bundle.count("\n[delay: ") == b.syslog_lines
