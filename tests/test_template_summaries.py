@@ -49,3 +49,34 @@ def test_template_summaries_recount(spark):
     got_fatal = {r.template_id: (r.n_fatal, r.n_sources, list(r.levels))
                  for r in insights.fatal_events_by_template(spark, d).collect()}
     assert got_fatal == want_fatal
+
+
+def test_types_and_first_days_recount(spark):
+    import re
+    from datetime import timezone
+
+    d = data_dir("sf0.01")
+    evs = events_table(spark, d).select("source", "timestamp", "level", "stack_trace", "template_id", "ignored").collect()
+    pattern = re.compile(r"([\w.$]+(?:Exception|Error|Throwable)\d*)")
+    types = defaultdict(list)
+    for e in evs:
+        if e.ignored or not e.stack_trace:
+            continue
+        m = pattern.match(e.stack_trace.splitlines()[0].strip())
+        if m:
+            types[m.group(1)].append(e)
+    want = {t: (len(es), len({e.source for e in es}), sum(e.level in FATAL for e in es)) for t, es in types.items()}
+    got = {r.throwable: (r.events, r.sources, r.fatal) for r in insights.exception_type_counts(spark, d).collect()}
+    assert got == want
+
+    firsts = {}
+    for e in evs:
+        if e.timestamp is not None and (e.template_id not in firsts or e.timestamp < firsts[e.template_id]):
+            firsts[e.template_id] = e.timestamp
+    day = lambda ts: ts.replace(tzinfo=timezone.utc).date()
+    same_day = defaultdict(int)
+    for e in evs:
+        if e.timestamp is not None and day(e.timestamp) == day(firsts[e.template_id]):
+            same_day[e.template_id] += 1
+    got_days = {r.template_id: (r.day, r.first_at, r.events_that_day) for r in insights.new_templates_by_day(spark, d).collect()}
+    assert got_days == {t: (day(ts), ts, same_day[t]) for t, ts in firsts.items()}
