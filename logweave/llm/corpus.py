@@ -39,22 +39,24 @@ def fresh_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def map_texts(docs: DataFrame, setup: Callable[[], Callable[[str | None], tuple]], fields: str) -> DataFrame:
-    """doc_id and ``fields`` for every row: what a Python function makes of its whole text.
+def map_texts(
+    docs: DataFrame, setup: Callable[[], Callable[[str | None], tuple]], fields: str, keep: str = "doc_id bigint"
+) -> DataFrame:
+    """The columns ``keep`` and ``fields`` for every row: what a Python function makes of its whole text.
 
     ``setup`` runs once per task and returns that function. Rows come in Arrow
     batches and are handled one by one, so memory does not grow with the table.
     """
     ship_by_value(__name__)
     ship_by_value(setup.__module__)
-    schema = to_arrow_schema(StructType.fromDDL(f"doc_id bigint, {fields}"))
+    kept = StructType.fromDDL(keep).names
+    schema = to_arrow_schema(StructType.fromDDL(f"{keep}, {fields}"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = setup()
         for batch in batches:
-            rows = [of(text.as_py()) for text in batch["text"]]
-            columns = [pa.array(c, f.type) for c, f in zip(zip(*rows), list(schema)[1:])] if rows else []
-            if columns:
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), *columns], schema=schema)
+            if rows := [of(text.as_py()) for text in batch["text"]]:
+                made = [pa.array(c, f.type) for c, f in zip(zip(*rows), list(schema)[len(kept) :])]
+                yield pa.RecordBatch.from_arrays([*(batch[c].cast(schema.field(c).type) for c in kept), *made], schema=schema)
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id bigint, {fields}")
+    return docs.select(*kept, "text").mapInArrow(run, f"{keep}, {fields}")
