@@ -17,14 +17,13 @@ task has to hold one. What leaves a task is at most one link per text, never
 all pairs.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.llm.blocks import in_blocks, link_blocks, link_buckets, merge
 from logweave.llm.corpus import fresh_name, map_texts, read_documents, small_side
 from logweave.llm.graph import connected_groups
 from logweave.session import ship_by_value, stable
@@ -87,7 +86,7 @@ def sketcher(width: int):
     return setup
 
 
-def may_be_similar(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+def may_be_similar(a: np.ndarray, size_a: np.ndarray, b: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     """Whether the most likely similarity of each pair of sketches reaches ``LEAST_ESTIMATE``.
 
     The likelihood of seeing so many registers larger, smaller and equal has a
@@ -109,82 +108,14 @@ def may_be_similar(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.
     return (slope >= 0) & (100 * np.minimum(size_a, size_b) >= PERCENT * np.maximum(size_a, size_b))
 
 
-def runs_of(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Tables of whole runs of rows with the same key, from batches sorted by it."""
-    held = []
-    for batch in batches:
-        keys = batch[key].to_numpy(zero_copy_only=False)
-        changes = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-        if held and len(keys) and held[-1][key][-1].as_py() != keys[0]:
-            yield pa.Table.from_batches(held)
-            held = []
-        if len(changes):
-            yield pa.Table.from_batches([*held, batch.slice(0, changes[-1])])
-            held = [batch.slice(changes[-1])]
-        elif len(keys):
-            held.append(batch)
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def merge(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Join the groups of linked items; ``label`` maps each item to its group's first item."""
-    for i, j in zip(a, b):
-        x, y = label[i], label[j]
-        if x != y:
-            label[label == max(x, y)] = min(x, y)
-
-
-def link_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between texts that share a bucket and may be similar, at most one per text and bucket."""
-    for table in runs_of(batches, "bucket"):
-        table = table.combine_chunks()
-        bucket, size = table["bucket"].to_numpy(), table["n_shingles"].to_numpy()
-        registers = np.frombuffer(b"".join(table["registers"].to_pylist()), "<u2").reshape(len(bucket), REGISTERS)
-        label = np.arange(len(bucket))
-        first = np.arange(len(bucket))
-        step = 0
-        while len(first):
-            step += 1
-            first = first[first + step < len(bucket)]
-            first = first[bucket[first] == bucket[first + step]]
-            for at in range(0, len(first), 8192):
-                i = first[at : at + 8192]
-                i = i[label[i] != label[i + step]]
-                near = i[may_be_similar(registers[i], registers[i + step], size[i], size[i + step])] if len(i) else i
-                merge_runs(label, bucket, near, near + step)
-        linked = np.flatnonzero(label != np.arange(len(label)))
-        text = table["text_key"].combine_chunks()
-        yield pa.RecordBatch.from_arrays([text.take(pa.array(linked)), text.take(pa.array(label[linked]))], ["a", "b"])
-
-
-def merge_runs(label: np.ndarray, bucket: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """As ``merge``, looking only at the rows of the pair's own bucket."""
-    for i, j in zip(a, b):
-        if label[i] != label[j]:
-            start, end = np.searchsorted(bucket, bucket[i]), np.searchsorted(bucket, bucket[i], "right")
-            here = label[start:end]
-            x, y = label[i], label[j]
-            here[here == max(x, y)] = min(x, y)
-
-
-def exact_links(width: int):
-    """Compare the full sets of each group and link those that are similar enough."""
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in runs_of(batches, "block"):
-            block, keys = table["block"].to_numpy(), table["text_key"].to_pylist()
-            edges = np.flatnonzero(np.r_[True, block[1:] != block[:-1], True])
-            a, b = [], []
-            for start, end in zip(edges, edges[1:]):
-                sets = [shingle_set(table["text"][int(i)].as_py(), width) for i in range(start, end)]
-                label = similar_sets(sets)
-                for i in np.flatnonzero(label != np.arange(len(label))):
-                    a.append(keys[start + i])
-                    b.append(keys[start + label[i]])
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["a", "b"])
-
-    return link
+def read_sketches(table: pa.Table) -> tuple[np.ndarray, ...]:
+    registers = np.frombuffer(b"".join(table["registers"].to_pylist()), "<u2").reshape(len(table), REGISTERS)
+    return registers, table["n_shingles"].to_numpy()
+
+
+def compare_sets(width: int):
+    """Compare the full sets of some texts; see ``similar_sets``."""
+    return lambda texts: similar_sets([shingle_set(text, width) for text in texts])
 
 
 def similar_sets(sets: list[np.ndarray]) -> np.ndarray:
@@ -218,24 +149,6 @@ def similar_sets(sets: list[np.ndarray]) -> np.ndarray:
     return label
 
 
-def in_blocks(rows: DataFrame, group: str, weight: Column, most: int) -> DataFrame:
-    """Rows of groups with several members, with the column ``block`` for the comparisons they take part in.
-
-    A group whose weights exceed ``most`` is split by hash into parts, and
-    each two parts meet in a block of their own.
-    """
-    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_n"), F.ceil(F.sum(weight) / most).cast("int").alias("_parts"))
-    part = F.pmod(F.xxhash64("text_key"), F.col("_parts")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.greatest(F.col("_parts"), F.lit(1)) - 1))
-    return (
-        rows.join(sizes.where("_n > 1"), group)
-        .withColumn("_part", part)
-        .withColumn("_other", other)
-        .withColumn("block", F.xxhash64(group, F.least("_part", "_other"), F.greatest("_part", "_other")))
-        .drop("_n", "_parts", "_part", "_other")
-    )
-
-
 def group_documents(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, text_key, n_shingles, component_id and group_key per row of ``docs``.
 
@@ -255,17 +168,15 @@ def group_documents(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     )
     length = 2 * BAND_REGISTERS
     bands = [F.xxhash64(F.lit(b), F.substring("registers", b * length + 1, length)) for b in range(BANDS)]
-    meeting = in_blocks(texts.select("text_key", F.explode(F.array(*bands)).alias("bucket")), "bucket", F.lit(1), BUCKET_BLOCK)
+    meeting = in_blocks(texts.select("text_key", F.explode(F.array(*bands)).alias("bucket")), "bucket", "text_key", F.lit(1), BUCKET_BLOCK)
     meeting = meeting.select("text_key", F.col("block").alias("bucket")).join(texts.drop("first_id"), "text_key")
-    loose = (
-        meeting.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(link_buckets, "a binary, b binary").distinct()
-    )
+    loose = link_buckets(meeting, "text_key", read_sketches, may_be_similar).distinct()
     groups = connected_groups(loose).withColumnRenamed("node", "text_key")
 
     members = small_side(groups.join(texts.drop("registers"), "text_key"))
     whole = keyed.join(members.withColumnRenamed("text_key", "_key"), (F.col("text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
-    compared = in_blocks(whole.select("root", "text_key", "n_shingles", "text"), "root", F.col("n_shingles"), GROUP_BLOCK)
-    links = compared.repartition("block").sortWithinPartitions("block").mapInArrow(exact_links(width), "a binary, b binary")
+    compared = in_blocks(whole.select("root", "text_key", "n_shingles", "text"), "root", "text_key", F.col("n_shingles"), GROUP_BLOCK)
+    links = link_blocks(compared, "text_key", "text", compare_sets(width))
     linked = connected_groups(links).select(F.col("node").alias("text_key"), "root")
 
     grouped = texts.select("text_key", "first_id").join(linked, "text_key", "left").withColumn("group_key", F.coalesce("root", "text_key"))
