@@ -13,6 +13,7 @@ by Spark's own committer, so a lost executor leaves no half-written segment.
 """
 
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from logweave.llm.corpus import read_documents
 from logweave.session import ship_by_value, work_dir
@@ -29,7 +30,7 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 SEGMENT_TOKENS = 1 << 20
 #: Ids of this many distinct words are remembered by a task.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
 #: Bits of the bitmap that one entry of the directory covers.
 RANK_BITS = 512
 
@@ -91,22 +92,49 @@ def token(levels: list[dict[str, bytes]], at: int) -> int:
 def word_encoder(tokenizer_json: str):
     """The function that turns texts into arrays of ids, for tokenizers that drop white space.
 
-    Such a tokenizer treats each word alone, so every distinct word is encoded once.
+    Such a tokenizer treats each word alone, so every distinct word is encoded
+    once. Most words are Latin letters, perhaps with a full stop or comma.
+    For them normalizing and splitting change nothing but the case, so the
+    tokenizer's model gets the letters at once, if a trial shows that this
+    tokenizer works so.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(tokenizer_json)
+    letters_of, model = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str, tokenizer.model
+    packed = lambda ids: struct.pack(f"<{len(ids)}I", *ids)
+    whole = lambda words: [packed(code.ids) for code in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    tails = dict(zip(("", ".", ","), whole(["", ".", ","])))
     known: dict[str, bytes] = {}
-    spaces = str.maketrans("\t\n\v\f\r", "     ")
+
+    def words_of(text: str) -> list[str]:
+        for space in "\t\n\v\f\r":
+            text = text.replace(space, " ")
+        return text.split(" ")
+
+    def direct(word: str) -> bytes | None:
+        tail = word[-1:] if word[-1:] in (".", ",") else ""
+        letters = word[: len(word) - len(tail)]
+        if not letters.isalpha() or not (ascii_only := letters.isascii()) and max(letters) > "\u012f":
+            return None
+        letters = letters.lower()
+        found = model.tokenize(letters if ascii_only else letters_of(letters)[0][0])
+        return packed([t.id for t in found]) + tails[tail]
+
+    trial = ["Word", "tokenizers,", "\u00c9t\u00e9.", "stra\u00dfe", "x"]
+    if [direct(word) for word in trial] != whole(trial):
+        direct = lambda word: None
 
     def ids_of(texts: list[str]) -> list[np.ndarray]:
-        split = [text.translate(spaces).split(" ") for text in texts]
+        split = [words_of(text) for text in texts]
         if len(known) > CACHED_WORDS:
             known.clear()
-        new = list({w for words in split for w in words if w not in known})
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            for word, code in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                known[word] = np.array(code.ids, "<u4").tobytes()
+        others = []
+        for word in {w for words in split for w in words if w not in known}:
+            if (code := direct(word)) is None:
+                others.append(word)
+            else:
+                known[word] = code
+        known.update(zip(others, whole(others)))
         return [np.frombuffer(b"".join([known[w] for w in words]), "<u4") for words in split]
 
     return ids_of
