@@ -111,10 +111,11 @@ def path_lengths(values: np.ndarray, forest: np.ndarray) -> np.ndarray:
 
 
 def grow_forests(statistics: DataFrame, sample_rows: int = SAMPLE_ROWS, seed: int = 7) -> dict[str, np.ndarray]:
-    """A forest per rule, from at most ``sample_rows`` documents in a fixed random order."""
+    """A forest per rule, from about ``sample_rows`` documents at most, drawn by a hash of the row."""
     rules = list(rule_statistics())
-    order = F.xxhash64(F.lit(seed), "doc_id", *rules)
-    sample = statistics.select(*rules).orderBy(order).limit(sample_rows).toPandas()
+    share = min(1.0, sample_rows / max(1, statistics.count()))
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "doc_id", *rules), F.lit(1 << 30)) < int(share * (1 << 30))
+    sample = statistics.where(drawn).select(*rules).orderBy(*rules).toPandas()
     return {r: grow_trees(sample[r].to_numpy(float), TREES, ROWS_PER_TREE, seed + i) for i, r in enumerate(rules) if len(sample)}
 
 
