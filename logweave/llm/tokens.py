@@ -29,8 +29,8 @@ from logweave.session import ship_by_value, work_dir
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 SEGMENT_TOKENS = 1 << 20
-#: Ids of this many distinct words are remembered by a task.
-CACHED_WORDS = 500_000
+#: Ids of this many distinct words are remembered by a Python worker.
+CACHED_WORDS = 800_000
 #: Bits of the bitmap that one entry of the directory covers.
 RANK_BITS = 512
 
@@ -89,11 +89,11 @@ def token(levels: list[dict[str, bytes]], at: int) -> int:
     return found
 
 
-def word_encoder(tokenizer_json: str):
+def word_encoder(tokenizer_json: str, known: dict[str, bytes]):
     """The function that turns texts into arrays of ids, for tokenizers that drop white space.
 
     Such a tokenizer treats each word alone, so every distinct word is encoded
-    once. Most words are Latin letters, perhaps with a full stop or comma.
+    once and then found in ``known``. Most words are Latin letters, perhaps with a full stop or comma.
     For them normalizing and splitting change nothing but the case, so the
     tokenizer's model gets the letters at once, if a trial shows that this
     tokenizer works so.
@@ -104,7 +104,6 @@ def word_encoder(tokenizer_json: str):
     packed = lambda ids: struct.pack(f"<{len(ids)}I", *ids)
     whole = lambda words: [packed(code.ids) for code in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
     tails = dict(zip(("", ".", ","), whole(["", ".", ","])))
-    known: dict[str, bytes] = {}
 
     def words_of(text: str) -> list[str]:
         for space in "\t\n\v\f\r":
@@ -140,9 +139,9 @@ def word_encoder(tokenizer_json: str):
     return ids_of
 
 
-def segment_writer(tokenizer_json, end_id: int, segment_tokens: int):
+def segment_writer(shared, end_id: int, segment_tokens: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = word_encoder(tokenizer_json.value)
+        ids_of = word_encoder(*shared.value)
         part, first, length = TaskContext.get().partitionId(), 0, 0
         doc_ids, ends, parts = [], [], []
 
@@ -186,11 +185,12 @@ def write_tokens(
     """
     ship_by_value(__name__)
     with open(tokenizer_file, encoding="utf-8") as file:
-        tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
+        # A Python worker keeps its copy from task to task, and with it the words it has encoded.
+        shared = docs.sparkSession.sparkContext.broadcast((file.read(), {}))
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     if by_id:
         ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(segment_writer(tokenizer, end_id, segment_tokens), SEGMENT_DDL).write.parquet(path)
+    ordered.mapInArrow(segment_writer(shared, end_id, segment_tokens), SEGMENT_DDL).write.parquet(path)
 
 
 def placed_segments(spark: SparkSession, path: str) -> DataFrame:
