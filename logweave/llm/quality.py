@@ -31,6 +31,8 @@ TREES = 64
 ROWS_PER_TREE = 256
 #: A rule may reject one good document for this many bad ones.
 BAD_PER_GOOD = 50
+#: What a rule has to gain, as a share of the labelled rows, to be used.
+LEAST_GAIN = 0.01
 
 
 def count_rules():
@@ -136,22 +138,22 @@ def with_paths(statistics: DataFrame, forests: dict[str, np.ndarray]) -> DataFra
 def calibrate(scored: DataFrame, labels: DataFrame, n_rules: int) -> list[float]:
     """For each rule, the path length below which documents are rejected (0: never).
 
-    All labelled rows are counted by rule and path length, in steps of 0.05. A
-    rule's threshold rejects the most bad rows after each lost good one has
-    been charged as ``BAD_PER_GOOD`` bad ones.
+    The rules take turns, and each one answers for the labelled rows that the
+    rules before it have left. Its threshold rejects the most bad rows after
+    each lost good one has been charged as ``BAD_PER_GOOD`` bad ones. A rule
+    that gains too little is not used, as its threshold would be a guess.
     """
     labelled = scored.join(labels.select("doc_id", "quality").where("quality is not null"), "doc_id")
-    counted = (
-        labelled.select("quality", F.posexplode("paths").alias("rule", "path"))
-        .groupBy("rule", F.floor(F.col("path") * 20).alias("step"))
-        .agg(F.sum(F.when(F.col("quality") == 0, 1).otherwise(-BAD_PER_GOOD)).alias("gain"))
-        .toPandas()
-    )
-    limits = []
+    labelled, limits = stable(labelled.select("quality", "paths")), []
+    least = LEAST_GAIN * labelled.count()
     for rule in range(n_rules):
-        gains = counted[counted.rule == rule].sort_values("step")
+        path = F.col("paths")[rule]
+        step = F.floor(path * 20).alias("step")
+        gain = F.sum(F.when(F.col("quality") == 0, 1).otherwise(-BAD_PER_GOOD)).alias("gain")
+        gains = labelled.groupBy(step).agg(gain).toPandas().sort_values("step")
         gained = gains.gain.cumsum()
-        limits.append(float(gains.step[gained.idxmax()] + 1) / 20 if len(gains) and gained.max() > 0 else 0.0)
+        limits.append(float(gains.step[gained.idxmax()] + 1) / 20 if len(gains) and gained.max() > least else 0.0)
+        labelled = labelled.where(path >= limits[-1])
     return limits
 
 
