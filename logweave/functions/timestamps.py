@@ -18,11 +18,11 @@ _CANONICAL_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"
 
 # CI-log form: "2025-09-03 04:05:06.123+0000", fraction of 1 to 6 digits.
 _LOG_FORM = JVM_FLAGS + r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2})\.(\d{1,6})([+-]\d{2})(\d{2})$"
-# ISO-8601: date, "T" or space, time with optional seconds and fraction,
+# ISO-8601: date, "T" or space, time with optional seconds and fraction (cut to microseconds),
 # optional "Z" or "+HH:MM" offset.
 _ISO_FORM = (
     JVM_FLAGS
-    + r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2})?(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?$"
+    + r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2})?(?:\.(\d{1,6})\d*)?(Z|[+-]\d{2}:\d{2})?$"
 )
 
 

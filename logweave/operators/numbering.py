@@ -13,19 +13,12 @@ from pyspark.sql import functions as F
 from logweave.session import stable
 
 
-SMALL_ROWS = 200_000
-
-
-def number_rows(df: DataFrame, order_cols, name: str = "row_no", small_rows: int = SMALL_ROWS) -> DataFrame:
+def number_rows(df: DataFrame, order_cols, name: str = "row_no") -> DataFrame:
     """Add ``name`` = 1..n following ``order_cols`` (ascending, unique).
 
-    The input is counted first: up to ``small_rows`` rows are numbered by one
-    ordered window (a bounded single task); larger inputs take the
-    range-partitioned path. ``df`` should be materialized (it is read twice).
+    The rows are sorted by range partitions and written to shared storage once.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    if df.count() <= small_rows:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
     ordered = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)

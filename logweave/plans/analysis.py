@@ -83,4 +83,28 @@ def events_table(spark: SparkSession, tables_dir: str, settings: Settings = Sett
     return analyze(load(spark, tables_dir, "ci_log_lines"), ruleset(spark, tables_dir), settings, keep_extra)
 
 
-__all__ = ["BASE_COLUMNS", "EVENT_COLUMNS", "Settings", "analyze", "events_table", "parsed_events"]
+def ruled_events(spark: SparkSession, tables_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Events with their final level and ignored flag, for reports that show neither templates nor tags.
+
+    Templates are mined only if a rule ignores or re-levels events by template.
+    """
+    rules = ruleset(spark, tables_dir)
+    unseen = ["template_id", "template", "tags"]
+    if any(r.template_id is not None and r.effective_action != "tag" for r in rules):
+        return events_table(spark, tables_dir, settings).drop(*unseen)
+    rows = load(spark, tables_dir, "ci_log_lines")
+    ev = untemplated(parsed_events(rows, settings))
+    return apply_rules(ev, [r for r in rules if r.template_id is None]).select(*EVENT_COLUMNS).drop(*unseen)
+
+
+def untemplated(events: DataFrame) -> DataFrame:
+    """Parsed events with empty template columns, ready for rules that do not look at them."""
+    return events.withColumns({
+        "template_id": F.lit(None).cast("bigint"),
+        "template": F.lit(None).cast("string"),
+        "tags": F.array().cast("array<string>"),
+        "ignored": F.lit(False),
+    })
+
+
+__all__ = ["BASE_COLUMNS", "EVENT_COLUMNS", "Settings", "analyze", "events_table", "parsed_events", "ruled_events"]

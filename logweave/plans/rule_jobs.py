@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logweave.functions.patterns import HEADER_PATTERN
 from logweave.operators.rules import apply_rules as apply_fold
 from logweave.operators.rules import matches, validate
-from logweave.plans.analysis import Settings, load, parsed_events, ruleset, with_templates
+from logweave.plans.analysis import Settings, load, parsed_events, ruleset, untemplated, with_templates
 from logweave.sinks.reports import write_table
 
 
@@ -28,9 +28,11 @@ def match_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _apply_subset(spark, tables_dir, keep) -> DataFrame:
+def _apply_subset(spark, tables_dir, keep, shows_template=False) -> DataFrame:
     rules = [r for r in ruleset(spark, tables_dir) if keep(r)]
-    return apply_fold(templated_events(spark, tables_dir), rules)
+    if shows_template or any(r.template_id is not None for r in rules):
+        return apply_fold(templated_events(spark, tables_dir), rules)
+    return apply_fold(untemplated(parsed_events(load(spark, tables_dir, "ci_log_lines"))), rules)
 
 
 def rule_ignore(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,7 +43,7 @@ def rule_ignore(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tags from the tag rules alone, in rule order with repeats."""
-    out = _apply_subset(spark, tables_dir, lambda r: r.effective_action == "tag")
+    out = _apply_subset(spark, tables_dir, lambda r: r.effective_action == "tag", shows_template=True)
     return out.select("source", "line_start", "template_id", "tags")
 
 

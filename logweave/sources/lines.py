@@ -32,19 +32,19 @@ def distinct_lines(rows: DataFrame) -> DataFrame:
 COMPRESSION_SUFFIX = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
 
 
-def read_log_files(spark: SparkSession, root: str, strip_compression: bool = True) -> DataFrame:
+def read_log_files(spark: SparkSession, root: str, strip_compression: bool = False) -> DataFrame:
     """Scan every text file under ``root`` (plain or compressed) into lines.
 
     Output ``source, line_no, line``, where ``source`` is the file's path
-    relative to ``root`` (without a compression suffix when
-    ``strip_compression``). LF, CRLF and a lone CR end a line; a final line end
+    relative to ``root``, as written; with ``strip_compression`` it loses a
+    compression suffix, which needs names that stay distinct without it. LF, CRLF and a lone CR end a line; a final line end
     adds no line; blank lines count; a leading BOM is kept. Undecodable bytes
     become U+FFFD. Line numbers run from 1 per file.
 
     The scan is split-parallel: every split numbers its lines locally with
     ``monotonically_increasing_id`` (consecutive within a partition), and a
     small table of per-split line counts, prefix-summed per file, gives each
-    split its offset. That table has one row per split, so it is broadcast.
+    split its offset.
     """
     scan = (
         spark.read.schema(TEXT_SCHEMA)
@@ -66,7 +66,7 @@ def read_log_files(spark: SparkSession, root: str, strip_compression: bool = Tru
     )
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    numbered = scan.join(F.broadcast(splits.select("file", "block", "offset", "first_mid")), ["file", "block"])
+    numbered = scan.join(splits.select("file", "block", "offset", "first_mid"), ["file", "block"])
     prefix = root.rstrip("/") + "/"
     rel = F.regexp_replace(F.col("file"), "^.*?" + _quote(prefix.split("://")[-1].lstrip("/")), "")
     if strip_compression:

@@ -41,23 +41,22 @@ def test_events_match_sequential_model(spark, sf, chunk):
                 abs(g["timestamp"].timestamp() - exp_ts.timestamp()) < 1e-6, key
 
 
-# Made-up build log for the test: preamble, tab and space separators, a trace
-# with a blank line, a non-header '#lambda$' line, an impossible date and a
-# trailing blank line.
+# Made up for the test, from message families of the log tables: a preamble, an
+# event with a trace and a line that only looks like a header, a header without
+# method, an impossible date, spaces for tabs and an empty last line.
 BUILD_LOG = [
-    "Running from: /opt/ci/ci.war",
-    "2026-06-02 22:17:43.181+0000 [id=11]\tINFO\tci.Boot#start: Started build #7",
-    "2026-06-02 22:17:45.108+0000 [id=12]\tWARNING\tci.flow.Exec#resume: Cannot resume run #67",
-    "ci.AbortException: node 12 is gone",
-    "\tat ci.flow.Exec.resume(Exec.java:802)",
-    "",
-    "\t... 12 more",
-    "2026-06-03 00:17:46.000+0200 [id=13]\tSEVERE\tci.Heap: Heap exhausted",
-    "java.lang.OutOfMemoryError: Java heap space",
-    "2026-06-02 22:17:47.000+0000 [id=14]\tINFO\tci.Pool#lambda$run$0: swallowed",
-    "2026-02-30 22:17:48.000+0000 [id=15]\tERROR\tci.Clock#tick: bad date",
-    "2026-06-02 22:17:49.500+0000 [id=16]\tWARNING\tci.web.Gate#check: anonymous is missing the Job/Build permission",
-    "2026-06-02 22:17:50.000+0000 [id=11] INFO ci.Boot#start: Started build #8",
+    "-- log rotated --",
+    "2025-09-21 10:00:00.500+0530 [id=44]\tINFO\tci.model.Run#execute: Build billing/canary #765 completed: SUCCESS",
+    "2025-09-21 04:30:02.250+0000 [id=46]\tWARNING\tci.heap.Monitor#sample: Old generation at 97 percent",
+    "java.lang.OutOfMemoryError: Metaspace",
+    "\tat ci.heap.Monitor.sample(Monitor.java:61)",
+    "   ",
+    "\t... 3 more",
+    "2025-09-21 04:30:03.000+0000 [id=9]\tINFO\tci.sched.Timer#<init>: timer made",
+    "2025-09-21 04:30:04.000-0500 [id=9]\tERROR\tci.scm.GitPoller: Cannot reach 10.1.2.3",
+    "2025-09-31 04:30:05.000+0000 [id=9]\tERROR\tci.scm.GitPoller#poll: No such day",
+    "2025-09-21 04:30:06.000+0000 [id=2]\tWARNING\tci.web.Dispatcher#handle: guest is missing the Job/Read permission",
+    "2025-09-21 04:30:07.000+0000 [id=44] INFO ci.model.Run#execute: Build billing/canary #766 completed: SUCCESS",
     "",
 ]
 
@@ -72,14 +71,13 @@ def build_log_df(spark, source="a/logs/ci.log"):
 @pytest.mark.parametrize("chunk", [1, 2, 3, 1 << 17])
 def test_build_log_events(spark, chunk):
     ev = parsed_events(build_log_df(spark), Settings(chunk_lines=chunk)).orderBy("line_start").collect()
-    assert [(e.line_start, e.line_end) for e in ev] == [(2, 2), (3, 7), (8, 10), (11, 11), (12, 12), (13, 14)]
-    assert ev[0].stack_trace is None and ev[0].method == "start"
-    assert ev[1].stack_trace == "ci.AbortException: node 12 is gone\n\tat ci.flow.Exec.resume(Exec.java:802)\n\t... 12 more"
-    assert ev[1].raw.count("\n") == 4
-    assert ev[2].method is None and ev[2].template_input == "Heap exhausted java.lang.OutOfMemoryError"
-    assert ev[3].timestamp is None and ev[3].level == "ERROR"
-    assert ev[4].masked == "anonymous is missing the Job<PATH> permission"
-    assert ev[1].masked == "Cannot resume run <#NUM> ci.AbortException"
+    assert [(e.line_start, e.line_end) for e in ev] == [(2, 2), (3, 8), (9, 9), (10, 10), (11, 11), (12, 13)]
+    assert ev[0].stack_trace is None and ev[0].method == "execute"
+    assert ev[0].masked == "Build billing<PATH> <#NUM> completed: SUCCESS"
+    assert ev[1].stack_trace == "\n".join(BUILD_LOG[i] for i in (3, 4, 6, 7)) and ev[1].raw == "\n".join(BUILD_LOG[2:8])
+    assert ev[1].template_input == "Old generation at 97 percent java.lang.OutOfMemoryError"
+    assert ev[2].method is None and ev[2].masked == "Cannot reach <IP>"
+    assert ev[3].timestamp is None and ev[3].timestamp_raw.startswith("2025-09-31")
     assert ev[5].n_lines == 2 and ev[5].stack_trace is None
 
 

@@ -87,14 +87,21 @@ def test_utc_buckets(spark):
     assert row.h % 3_600_000_000 == 0
 
 
-@pytest.mark.parametrize("small_rows", [0, 10_000])
-def test_number_rows_both_paths(spark, small_rows):
+@pytest.mark.parametrize("rows", [1, 3000])
+def test_number_rows(spark, rows):
     from logweave.operators.numbering import number_rows
-    df = spark.range(0, 3000).select((F.col("id") * 7919 % 3001).alias("k")).repartition(7)
-    got = number_rows(df, ["k"], "n", small_rows=small_rows).collect()
+    df = spark.range(0, rows).select((F.col("id") * 7919 % 3001).alias("k")).repartition(7)
+    got = number_rows(df, ["k"], "n").collect()
     assert sorted((r.k, r.n) for r in got) == [(k, i + 1) for i, k in enumerate(sorted(r.k for r in got))]
 
 
+def test_long_fractions_are_cut(spark):
+    texts = ["2025-09-03T04:05:06.123456789Z", "2025-09-03T04:05:06.123456Z"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_moment(F.col("t")).alias("at"))
+    first, second = df.collect()
+    assert first.at is not None and first.at == second.at
+
+
 def test_utc_text(spark):
     from logweave.functions.timestamps import utc_text
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")

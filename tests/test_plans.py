@@ -58,3 +58,12 @@ def test_python_runs_only_in_clustering(spark):
     assert _python_nodes(ruled) == 0
     from logweave.operators.mining import cluster_distinct_texts
     assert _python_nodes(cluster_distinct_texts(parsed)) == 1
+
+
+def test_reports_without_templates_do_not_mine(spark):
+    from logweave.plans import correlation, reports, rule_jobs
+
+    jobs = [reports.level_counts, reports.active_events, reports.fatal_events, reports.in_window]
+    for job in [*jobs, rule_jobs.rule_ignore, rule_jobs.rule_set_level, correlation.incident_windows]:
+        plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        assert "Pandas" not in plan and "template_id" not in plan.split("\n")[0], job.__name__

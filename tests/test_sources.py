@@ -27,15 +27,25 @@ def test_read_log_files(spark):
     by = {}
     for r in rows:
         by.setdefault(r.source, {})[r.line_no] = r.line
-    assert set(by) == {"h1/logs/a.log", "h1/logs/b.log", "big.log"}
+    assert set(by) == {"h1/logs/a.log", "h1/logs/b.log.gz", "big.log"}
     a = by["h1/logs/a.log"]
     assert [a[i] for i in sorted(a)][1:] == ["line two", "line three", "", "bad �� byte", "last"]
     assert a[1].endswith("pre")
-    for name in ("h1/logs/b.log", "big.log"):
+    for name in ("h1/logs/b.log.gz", "big.log"):
         assert sorted(by[name]) == list(range(1, 5001))
         assert [by[name][i] for i in range(1, 5001)] == lines
 
 
+def test_compressed_copy_is_a_file_of_its_own(spark):
+    root = tempfile.mkdtemp(prefix="logs-")
+    with open(os.path.join(root, "ci.log"), "wb") as f:
+        f.write(b"one\ntwo\n")
+    with gzip.open(os.path.join(root, "ci.log.gz"), "wb") as f:
+        f.write(b"one\n")
+    rows = {(r.source, r.line_no) for r in read_log_files(spark, root).collect()}
+    assert rows == {("ci.log", 1), ("ci.log", 2), ("ci.log.gz", 1)}
+
+
 @pytest.mark.xfail(strict=True, reason="the line reader drops a leading UTF-8 byte order mark")
 def test_leading_bom_is_kept(spark):
     root = tempfile.mkdtemp(prefix="logs-")

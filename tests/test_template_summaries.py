@@ -1,5 +1,6 @@
 from collections import defaultdict
 
+from brute import LEADING_TYPE
 from conftest import data_dir
 from logweave.plans import insights
 from logweave.plans.analysis import events_table
@@ -52,19 +53,14 @@ def test_template_summaries_recount(spark):
 
 
 def test_types_and_first_days_recount(spark):
-    import re
     from datetime import timezone
 
     d = data_dir("sf0.01")
     evs = events_table(spark, d).select("source", "timestamp", "level", "stack_trace", "template_id", "ignored").collect()
-    pattern = re.compile(r"([\w.$]+(?:Exception|Error|Throwable)\d*)")
     types = defaultdict(list)
     for e in evs:
-        if e.ignored or not e.stack_trace:
-            continue
-        m = pattern.match(e.stack_trace.splitlines()[0].strip())
-        if m:
-            types[m.group(1)].append(e)
+        if not e.ignored and (leading := LEADING_TYPE.match(e.stack_trace or "")):
+            types[leading[1]].append(e)
     want = {t: (len(es), len({e.source for e in es}), sum(e.level in FATAL for e in es)) for t, es in types.items()}
     got = {r.throwable: (r.events, r.sources, r.fatal) for r in insights.exception_type_counts(spark, d).collect()}
     assert got == want
