@@ -20,12 +20,12 @@ Plan (one shuffle of the line data):
    per chunk plus continuation pieces, are shuffled again and merged.
 """
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.patterns import HEADER_PATTERN, NON_BLANK_PATTERN
 from logweave.operators.headers import is_header
+from logweave.session import keep
 
 DEFAULT_CHUNK_LINES = 1 << 17
 
@@ -67,7 +67,7 @@ def assemble_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
         .withColumn("own_head", F.max("head").over(upto))
         .withColumn("last_head", F.max("head").over(whole))
     )
-    fragments = (
+    fragments = keep(
         marked.groupBy("source", "chunk", "own_head")
         .agg(
             F.max("line_no").alias("line_end"),
@@ -75,7 +75,6 @@ def assemble_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
             F.collect_list(F.struct("line_no", "line")).alias("lines"),
             F.first("last_head").alias("last_head"),
         )
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
 
     done = fragments.where(F.col("own_head") < F.col("last_head")).select(

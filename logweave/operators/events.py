@@ -22,6 +22,12 @@ BASE_COLUMNS = [
 
 EVENT_COLUMNS = BASE_COLUMNS + ["template_id", "template", "tags", "ignored"]
 
+EVENT_SCHEMA = (
+    "source string, line_start bigint, line_end bigint, timestamp timestamp, timestamp_raw string, "
+    "thread_id string, level string, logger string, method string, message string, stack_trace string, "
+    "raw string, template_id bigint, template string, tags array<string>, ignored boolean"
+)
+
 
 def parse_events(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
                  pattern: str = HEADER_PATTERN) -> DataFrame:

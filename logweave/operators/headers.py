@@ -21,17 +21,19 @@ def header_fields(line: Column, pattern: str = HEADER_PATTERN) -> dict:
     The pattern is evaluated once: its six groups are packed into one string
     and split, instead of one regex evaluation per field. ``method`` is null
     when there is no ``#method``; ``message`` is the text after ':' and at most
-    one white-space character, stripped at both ends.
+    one white-space character, stripped at both ends. Spark may evaluate these
+    columns before a filter for header lines, so other lines give nulls or
+    other text, not an error.
     """
     packed = F.regexp_replace(line, pattern, _SEP.join(f"${i}" for i in range(1, 7)))
     parts = F.split(packed, _SEP, 6)
     return {
-        "timestamp_raw": parts[0],
-        "thread_id": parts[1],
-        "level": parts[2],
-        "logger": parts[3],
-        "method": F.nullif(parts[4], F.lit("")),
-        "message": strip(parts[5]),
+        "timestamp_raw": F.get(parts, F.lit(0)),
+        "thread_id": F.get(parts, F.lit(1)),
+        "level": F.get(parts, F.lit(2)),
+        "logger": F.get(parts, F.lit(3)),
+        "method": F.nullif(F.get(parts, F.lit(4)), F.lit("")),
+        "message": strip(F.get(parts, F.lit(5))),
     }
 
 

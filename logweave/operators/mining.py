@@ -22,13 +22,12 @@ template's final text.
 """
 
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.text import tokens
 from logweave.operators.numbering import number_rows
-from logweave.session import ship_by_value
+from logweave.session import keep, ship_by_value
 
 WILDCARD = "<*>"
 DEFAULT_SIMILARITY = 0.4
@@ -132,13 +131,13 @@ def mine(events: DataFrame, text_col: str = "masked", order_cols=("source", "lin
     """
     # The clustering runs in Python once; later branches reuse the persisted
     # result. It is deterministic, so a lost block is recomputed identically.
-    joined = cluster_distinct_texts(events, text_col, order_cols, similarity).persist(StorageLevel.MEMORY_AND_DISK)
+    joined = keep(cluster_distinct_texts(events, text_col, order_cols, similarity))
     clusters = joined.groupBy("n_tokens", "block", "local_id").agg(
         F.any_value("template").alias("template"),
         F.sum("n").alias("size"),
         F.min(F.struct("first_source", "first_line_start")).alias("first"),
     )
-    numbered = number_rows(clusters.persist(StorageLevel.MEMORY_AND_DISK), [F.col("first")], "template_id")
+    numbered = number_rows(keep(clusters), [F.col("first")], "template_id")
     templates = numbered.select("template_id", "template", "size")
     mapping = joined.join(
         numbered.select("n_tokens", "block", "local_id", "template_id"),

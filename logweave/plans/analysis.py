@@ -9,7 +9,6 @@ analysis materialize it once with :func:`logweave.session.stable`.
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from logweave.operators.events import BASE_COLUMNS, EVENT_COLUMNS, parse_events,
 from logweave.operators.masking import mask
 from logweave.operators.mining import DEFAULT_SIMILARITY, assign, mine
 from logweave.operators.rules import apply_rules, load_rules
+from logweave.session import keep
 from logweave.sources.tables import read_table
 
 
@@ -50,7 +50,7 @@ def with_templates(events: DataFrame, settings: Settings = Settings()):
 
 def analyze(rows: DataFrame, rules, settings: Settings = Settings(), keep_extra: bool = False) -> DataFrame:
     """The full events table: assembled, parsed, templated, with rules applied."""
-    parsed = parsed_events(rows, settings).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = keep(parsed_events(rows, settings))
     ev, _ = with_templates(parsed, settings)
     ev = ev.withColumn("tags", F.array().cast("array<string>")).withColumn("ignored", F.lit(False))
     out = apply_rules(ev, rules)

@@ -16,7 +16,7 @@ from logweave.functions.text import is_blank
 from logweave.operators.masking import mask
 from logweave.operators.mining import mine
 from logweave.plans.analysis import events_table, load
-from logweave.session import ship_by_value
+from logweave.session import keep, ship_by_value
 from logweave.sources.lines import distinct_lines
 from logweave.sources.syslog import syslog_records
 
@@ -188,10 +188,10 @@ def approx_top(active_masked: DataFrame, k: int = 12, epsilon: float = 0.001) ->
     under-count is added back, so estimates never fall below the true count.
     """
     counters = int(round(1.0 / epsilon))
-    summaries = active_masked.select("masked").mapInPandas(
+    summaries = keep(active_masked.select("masked").mapInPandas(
         _misra_gries(counters - 1),
         "kind string, masked string, cnt long, part int, part_n long, part_m long",
-    ).cache()
+    ))
     slack = summaries.where(F.col("kind") == "total").agg(
         F.floor(F.coalesce(F.sum(F.col("part_n") - F.col("part_m")), F.lit(0)) / F.lit(counters)).alias("slack")
     )

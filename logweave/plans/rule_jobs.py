@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.patterns import HEADER_PATTERN
+from logweave.operators.events import EVENT_COLUMNS
 from logweave.operators.rules import apply_rules as apply_fold
 from logweave.operators.rules import matches, validate
 from logweave.plans.analysis import Settings, load, parsed_events, ruleset, untemplated, with_templates
-from logweave.sinks.reports import write_table
+from logweave.session import stable
+from logweave.sinks.events_table import read_events_table, write_events_table
 
 
 def templated_events(spark: SparkSession, tables_dir: str, settings: Settings = Settings()) -> DataFrame:
@@ -116,22 +118,14 @@ def reapply(events: DataFrame, rules) -> DataFrame:
 def merge_reapplied(spark: SparkSession, table_path: str, reapplied: DataFrame) -> int:
     """Merge re-ruled rows into the events table at ``table_path`` by ``(source, line_start)``.
 
-    Only date partitions holding a changed row are rewritten (dynamic
-    partition overwrite); the others are left untouched. The merged
-    partitions are checkpointed first, so the write never reads the files it
-    replaces. Returns the number of changed rows.
+    Only log files with a changed event are written again; their other events
+    keep their values. Returns the number of changed rows.
     """
-    from logweave.functions.timestamps import utc_day
-    from logweave.session import stable
-
-    changed = stable(reapplied.where("changed").withColumn("event_date", utc_day(F.col("timestamp"))))
+    changed = stable(reapplied.where("changed").select(*EVENT_COLUMNS))
     n_changed = changed.count()
-    if n_changed == 0:
-        return 0
-    stored = spark.read.parquet(table_path)
-    touched = changed.select("event_date").distinct()
-    rows = stored.join(touched, stored["event_date"].eqNullSafe(touched["event_date"]), "left_semi")
-    keep = rows.join(changed.select("source", "line_start"), ["source", "line_start"], "left_anti")
-    merged = stable(keep.unionByName(changed.select(*keep.columns)))
-    write_table(merged, table_path, ["event_date"])
+    if n_changed:
+        touched = changed.select("source").distinct()
+        same = read_events_table(spark, table_path).join(touched, "source", "left_semi") \
+            .join(changed, ["source", "line_start"], "left_anti")
+        write_events_table(same.unionByName(changed), table_path)
     return n_changed

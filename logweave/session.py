@@ -9,9 +9,10 @@ session, does the library pick a folder of its own.
 import sys
 import tempfile
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark import cloudpickle
-
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
@@ -20,6 +21,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -47,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="logweave-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
@@ -63,6 +67,29 @@ def stable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+_kept: ContextVar[list | None] = ContextVar("kept", default=None)
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Keep ``df`` in memory, then on disk, until the surrounding ``releasing()`` block ends."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if _kept.get() is not None:
+        _kept.get().append(df)
+    return df
+
+
+@contextmanager
+def releasing():
+    """Release what jobs inside the block keep. Write their results before it ends."""
+    token = _kept.set([])
+    try:
+        yield
+    finally:
+        for df in _kept.get():
+            df.unpersist()
+        _kept.reset(token)
+
+
 def ship_by_value(module_name: str) -> None:
     """Send a module's functions to Python workers by value.
 

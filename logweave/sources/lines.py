@@ -9,6 +9,8 @@ without ever placing a whole file on one task.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logweave.session import keep
+
 TEXT_SCHEMA = "value string"
 
 
@@ -60,7 +62,7 @@ def read_log_files(spark: SparkSession, root: str, strip_compression: bool = Fal
     # The two branches below must see identical ids, so the numbered scan is
     # kept; a recomputation after a lost executor reads the same splits in the
     # same order and reproduces the same ids.
-    scan = scan.persist()
+    scan = keep(scan)
     splits = scan.groupBy("file", "block").agg(
         F.count(F.lit(1)).alias("n"), F.min("_mid").alias("first_mid")
     )

@@ -5,7 +5,9 @@ columns still yields the columns the jobs expect, and column pruning and
 filters reach the Parquet scan.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 LINE_SCHEMA = "source string, line_no bigint, line string, received_at timestamp"
 
@@ -35,3 +37,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     schema = SCHEMAS.get(name)
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(table_path(tables_dir, name))
+
+
+def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a folder of Parquet files that jobs add to; empty while nothing is stored.
+
+    Spark adds every partition column it finds; only those of ``schema`` are returned.
+    """
+    try:
+        found = spark.read.schema(schema).option("basePath", path).parquet(path)
+        return found.select(*StructType.fromDDL(schema).names)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -5,7 +5,8 @@ Lines arrive in any order and may be hours late, so an event can grow, shrink
 Each micro-batch (``foreachBatch``, idempotent per batch id):
 
 1. De-duplicates its rows and keeps only lines not stored yet (anti-join with
-   the line store), appending them under ``lines/batch_id=<id>``. Every
+   the line store), appending them under ``lines/batch_id=<id>``. A batch of
+   repeats only ends here. Every
    folder of the store is split into buckets by a hash of the file, and a
    batch reads only the buckets of the files it touched, so its cost follows
    the files it changes, not the stored history.
@@ -30,16 +31,28 @@ from pyspark.sql import functions as F
 
 from logweave.functions.patterns import FATAL_LEVELS
 from logweave.functions.timestamps import US_PER_HOUR
+from logweave.operators.events import EVENT_SCHEMA
 from logweave.plans.analysis import Settings, analyze_without_templates
+from logweave.session import keep
 from logweave.sources.lines import distinct_lines
-
-LINES_SCHEMA = "source string, line_no bigint, line string, received_at timestamp"
-BUCKETS = 64
-
-
-def bucket_of(source) -> F.Column:
-    """Storage bucket of a file: every folder of the store is split by it."""
-    return F.pmod(F.xxhash64(source), F.lit(BUCKETS)).cast("int")
+from logweave.sources.tables import LINE_SCHEMA, read_folder
+from logweave.streaming.batches import bucket_of, start, stored_before
+
+EVENT_VERSION_SCHEMA = f"{EVENT_SCHEMA}, masked string, first_received_at timestamp, batch_id long, bucket int"
+ALERT_SCHEMA = (
+    "source string, line_start bigint, timestamp timestamp, level string, message string, "
+    "first_received_at timestamp, batch_id long, bucket int"
+)
+SCHEMAS = {
+    "lines": f"{LINE_SCHEMA}, batch_id long, bucket int",
+    "covers": "source string, start bigint, batch_id long, bucket int",
+    "events": EVENT_VERSION_SCHEMA,
+    "alerts": ALERT_SCHEMA,
+    "messages": "masked string, first_received_at timestamp, source string, line_start bigint, batch_id long, bucket int",
+    "level_counts": "level string, count long, batch_id long",
+    "progress": "clock long, closed_until long, batch_id long",
+    "hourly": "hour timestamp, masked string, count long, batch_id long",
+}
 
 
 class EventStore:
@@ -53,32 +66,30 @@ class EventStore:
         base = f"{self.root}/{part}"
         return base if batch_id is None else f"{base}/batch_id={batch_id}"
 
-    def _read(self, part: str, schema: str = None, exclude: int = None, buckets=None) -> DataFrame:
-        reader = self.spark.read
-        if schema:
-            bucketed = part not in ("level_counts", "progress", "hourly")
-            reader = reader.schema(schema + (", batch_id long, bucket int" if bucketed else ", batch_id long"))
-        try:
-            df = reader.option("basePath", self.path(part)).parquet(self.path(part))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
+    def read(self, part: str, exclude: int = None, buckets=None) -> DataFrame:
+        """All batches of one folder, but for batch ``exclude``, of the given buckets."""
+        df = read_folder(self.spark, self.path(part), SCHEMAS[part])
         if exclude is not None:
             df = df.where(F.col("batch_id") != exclude)
         if buckets is not None:
             df = df.where(F.col("bucket").isin(list(buckets)))
         return df
 
-    def lines(self, exclude: int = None, buckets=None) -> DataFrame:
-        return self._read("lines", LINES_SCHEMA, exclude, buckets)
+    def written(self, part: str, batch_id: int) -> DataFrame:
+        """What one batch stored."""
+        return self.read(part).where(F.col("batch_id") == batch_id).drop("batch_id", "bucket")
+
+    def alerts(self) -> DataFrame:
+        return self.read("alerts")
+
+    def versions(self) -> DataFrame:
+        """Every event as each batch saw it."""
+        return self.read("events")
 
     def view(self, exclude: int = None, buckets=None) -> DataFrame:
         """Current events: every row not covered by a later batch (of the given buckets)."""
-        events = self._read("events", exclude=exclude, buckets=buckets)
-        covers = self._read("covers", exclude=exclude, buckets=buckets)
-        if events is None:
-            return None
+        events = self.read("events", exclude, buckets)
+        covers = self.read("covers", exclude, buckets)
         later = Window.partitionBy("source").orderBy(F.desc("batch_id")).rowsBetween(Window.unboundedPreceding, -1)
         bounds = covers.withColumn("later_start", F.min("start").over(later)).select("source", "batch_id", "later_start")
         current = events.join(bounds, ["source", "batch_id"], "left").where(
@@ -93,72 +104,69 @@ def _active_level_counts(events: DataFrame) -> DataFrame:
 
 def process_batch(store: EventStore, rules, rows: DataFrame, batch_id: int,
                   settings: Settings = Settings()) -> None:
-    spark = store.spark
-    fresh = distinct_lines(rows.select("source", "line_no", "line", "received_at")).withColumn(
-        "bucket", bucket_of(F.col("source"))
-    ).cache()
-    # At most BUCKETS values: every later read is limited to these partitions.
-    buckets = sorted(r.bucket for r in fresh.select("bucket").distinct().collect())
-    stored = store.lines(exclude=batch_id, buckets=buckets)
-    new = fresh if stored is None else fresh.join(stored.select("source", "line_no"), ["source", "line_no"], "left_anti")
-    new.write.mode("overwrite").partitionBy("bucket").parquet(store.path("lines", batch_id))
-    fresh.unpersist()
-    new = spark.read.parquet(store.path("lines", batch_id))
+    lines = distinct_lines(rows.select("source", "line_no", "line", "received_at"))
+    lines = keep(lines.withColumn("bucket", bucket_of(F.col("source"))))
+    stored = stored_before(store.read("lines", exclude=batch_id), lines)
+    fresh = lines.join(stored, ["source", "line_no"], "left_anti")
+    fresh.write.mode("overwrite").partitionBy("bucket").parquet(store.path("lines", batch_id))
+
+    earliest = store.written("lines", batch_id).groupBy("source").agg(F.min("line_no").alias("first_new"))
+    # At most one value per bucket: every later read is limited to these partitions.
+    buckets = [r[0] for r in earliest.select(bucket_of(F.col("source"))).distinct().collect()]
+    if buckets:
+        _rebuild(store, rules, earliest, buckets, batch_id, settings)
+    _emit_closed_hours(store, batch_id, rows)
+
 
+def _rebuild(store: EventStore, rules, earliest: DataFrame, buckets, batch_id: int, settings: Settings) -> None:
+    """Assemble the touched files again, each from the event that holds its earliest new line."""
     before = store.view(exclude=batch_id, buckets=buckets)
-    earliest = new.groupBy("source").agg(F.min("line_no").alias("first_new"))
-    if before is None:
-        starts = earliest.select("source", F.lit(0).cast("long").alias("start"))
-    else:
-        owners = before.select("source", "line_start").join(earliest, "source")
-        starts = (
-            earliest.join(
-                owners.where(F.col("line_start") <= F.col("first_new")).groupBy("source").agg(F.max("line_start").alias("s")),
-                "source", "left",
-            ).select("source", F.coalesce(F.col("s"), F.lit(0)).cast("long").alias("start"))
-        )
-    starts = starts.withColumn("bucket", bucket_of(F.col("source"))).cache()
-    starts.write.mode("overwrite").partitionBy("bucket").parquet(store.path("covers", batch_id))
+    owners = before.select("source", "line_start").join(earliest, "source") \
+        .where(F.col("line_start") <= F.col("first_new")).groupBy("source").agg(F.max("line_start").alias("owner"))
+    starts = keep(earliest.join(owners, "source", "left").select(
+        "source", F.coalesce("owner", F.lit(0).cast("long")).alias("start")
+    ))
+    starts.withColumn("bucket", bucket_of(F.col("source"))).write.mode("overwrite").partitionBy("bucket").parquet(
+        store.path("covers", batch_id)
+    )
 
-    all_lines = store.lines(buckets=buckets)
-    region = all_lines.join(starts.drop("bucket"), "source").where(F.col("line_no") >= F.col("start"))
+    lowest = starts.agg(F.min("start")).first()[0]
+    stored = store.read("lines", buckets=buckets).where(F.col("line_no") >= lowest)
+    region = stored.join(starts, "source").where(F.col("line_no") >= F.col("start"))
     rebuilt = analyze_without_templates(region.select("source", "line_no", "line", "received_at"), rules, settings)
     arrivals = region.select("source", F.col("line_no").alias("line_start"), F.col("received_at").alias("first_received_at"))
     rebuilt = rebuilt.join(arrivals, ["source", "line_start"], "left")
     rebuilt.withColumn("bucket", bucket_of(F.col("source"))).write.mode("overwrite").partitionBy("bucket").parquet(
         store.path("events", batch_id)
     )
-    rebuilt = spark.read.parquet(store.path("events", batch_id)).drop("bucket")
+    rebuilt = store.written("events", batch_id)
 
-    old_region = None
-    if before is not None:
-        old_region = before.join(starts.drop("bucket"), "source").where(F.col("line_start") >= F.col("start"))
-    _update_level_counts(store, batch_id, old_region, rebuilt)
+    replaced = before.join(starts, "source").where(F.col("line_start") >= F.col("start"))
+    _update_level_counts(store, batch_id, replaced, rebuilt)
     _append_alerts(store, batch_id, rebuilt, buckets)
     _append_new_messages(store, batch_id, rebuilt)
-    _emit_closed_hours(store, batch_id, rows)
-    starts.unpersist()
-
-
-def _update_level_counts(store: EventStore, batch_id: int, old_region, rebuilt) -> None:
-    delta = _active_level_counts(rebuilt)
-    if old_region is not None:
-        delta = delta.unionByName(_active_level_counts(old_region).withColumn("count", -F.col("count")))
-    previous = store._read("level_counts", "level string, count long", exclude=batch_id)
-    if previous is not None:
-        last = previous.agg(F.max("batch_id")).first()[0]
-        if last is not None:
-            delta = delta.unionByName(previous.where(F.col("batch_id") == last).drop("batch_id"))
-    snapshot = delta.groupBy("level").agg(F.sum("count").alias("count")).where(F.col("count") != 0)
+
+
+def _update_level_counts(store: EventStore, batch_id: int, replaced: DataFrame, rebuilt: DataFrame) -> None:
+    previous = _latest_level_counts(store, exclude=batch_id)
+    removed = _active_level_counts(replaced).withColumn("count", -F.col("count"))
+    counts = previous.unionByName(removed).unionByName(_active_level_counts(rebuilt))
+    snapshot = counts.groupBy("level").agg(F.sum("count").alias("count")).where(F.col("count") != 0)
     snapshot.coalesce(1).write.mode("overwrite").parquet(store.path("level_counts", batch_id))
 
 
+def _latest_level_counts(store: EventStore, exclude: int = None) -> DataFrame:
+    counts = store.read("level_counts", exclude)
+    last = counts.agg(F.max("batch_id")).first()[0]
+    return counts.where(F.col("batch_id") == F.lit(last)).select("level", "count")
+
+
 def _append_alerts(store: EventStore, batch_id: int, rebuilt: DataFrame, buckets) -> None:
     fatal = rebuilt.where(~F.col("ignored") & F.col("level").isin(*FATAL_LEVELS))
-    seen = store._read("alerts", exclude=batch_id, buckets=buckets)
-    if seen is not None:
-        fatal = fatal.join(seen.select("source", "line_start"), ["source", "line_start"], "left_anti")
-    alerts = fatal.select("source", "line_start", "timestamp", "level", "message", "first_received_at")
+    seen = store.read("alerts", batch_id, buckets)
+    alerts = fatal.join(seen, ["source", "line_start"], "left_anti").select(
+        "source", "line_start", "timestamp", "level", "message", "first_received_at"
+    )
     alerts.withColumn("bucket", bucket_of(F.col("source"))).write.mode("overwrite").partitionBy("bucket").parquet(
         store.path("alerts", batch_id)
     )
@@ -170,25 +178,21 @@ def _append_new_messages(store: EventStore, batch_id: int, rebuilt: DataFrame) -
     The message store is bucketed by a hash of the text; a batch reads only
     the buckets of the texts it saw.
     """
-    firsts = rebuilt.groupBy("masked").agg(
+    firsts = keep(rebuilt.groupBy("masked").agg(
         F.min(F.struct("first_received_at", "source", "line_start")).alias("f")
     ).select(
         "masked", F.col("f.first_received_at").alias("first_received_at"),
         F.col("f.source").alias("source"), F.col("f.line_start").alias("line_start"),
         bucket_of(F.col("masked")).alias("bucket"),
-    ).cache()
-    buckets = sorted(r.bucket for r in firsts.select("bucket").distinct().collect())
-    seen = store._read("messages", "masked string, first_received_at timestamp, source string, line_start bigint",
-                       exclude=batch_id, buckets=buckets)
-    fresh = firsts if seen is None else firsts.join(seen.select("masked"), "masked", "left_anti")
+    ))
+    buckets = [r.bucket for r in firsts.select("bucket").distinct().collect()]
+    fresh = firsts.join(store.read("messages", batch_id, buckets), "masked", "left_anti")
     fresh.write.mode("overwrite").partitionBy("bucket").parquet(store.path("messages", batch_id))
-    firsts.unpersist()
 
 
 def new_message_alerts(store: EventStore) -> DataFrame:
     """The alerts raised as new messages arrived, one per masked text."""
-    return store._read("messages", "masked string, first_received_at timestamp, source string, line_start bigint") \
-        .drop("batch_id", "bucket")
+    return store.read("messages").drop("batch_id", "bucket")
 
 
 CLOSE_AFTER_HOURS = 2
@@ -203,34 +207,25 @@ def _emit_closed_hours(store: EventStore, batch_id: int, rows: DataFrame,
     the active events of that hour whose header arrived before the close, so
     later arrivals are dropped as too late. Each hour is emitted once.
     """
-    spark = store.spark
     seen = rows.agg(F.max(F.unix_micros("received_at"))).first()[0]
-    progress = store._read("progress", "clock long, closed_until long", exclude=batch_id)
-    prev_clock, prev_closed = None, None
-    if progress is not None:
-        last = progress.orderBy(F.desc("batch_id")).limit(1).collect()
-        if last:
-            prev_clock, prev_closed = last[0]["clock"], last[0]["closed_until"]
-    clock = max(v for v in (seen, prev_clock) if v is not None) if (seen or prev_clock) else None
-    if clock is None:
+    last = store.read("progress", exclude=batch_id).orderBy(F.desc("batch_id")).first()
+    clocks = [us for us in (seen, last and last.clock) if us is not None]
+    if not clocks:
         return
+    clock = max(clocks)
     closed_until = ((clock - close_after_hours * US_PER_HOUR) // US_PER_HOUR) * US_PER_HOUR
-    spark.createDataFrame([(clock, closed_until)], "clock long, closed_until long").coalesce(1).write.mode(
+    store.spark.createDataFrame([(clock, closed_until)], "clock long, closed_until long").coalesce(1).write.mode(
         "overwrite"
     ).parquet(store.path("progress", batch_id))
-    lo = prev_closed if prev_closed is not None else None
-    if lo is not None and closed_until <= lo:
+    if last and closed_until <= last.closed_until:
         return
+    closing = store.view().where(~F.col("ignored") & (F.col("timestamp") < F.timestamp_micros(F.lit(closed_until))))
+    if last:
+        closing = closing.where(F.col("timestamp") >= F.timestamp_micros(F.lit(last.closed_until)))
     hour_us = F.floor(F.unix_micros("timestamp") / F.lit(US_PER_HOUR)) * F.lit(US_PER_HOUR)
-    ev = store.view().where(~F.col("ignored") & F.col("timestamp").isNotNull())
-    in_range = hour_us + F.lit(US_PER_HOUR) <= F.lit(closed_until)
-    if lo is not None:
-        in_range = in_range & (hour_us + F.lit(US_PER_HOUR) > F.lit(lo))
     on_time = F.unix_micros("first_received_at") <= hour_us + F.lit((1 + close_after_hours) * US_PER_HOUR)
-    counts = (
-        ev.where(in_range & on_time)
-        .groupBy(F.timestamp_micros(hour_us).alias("hour"), "masked")
-        .agg(F.count(F.lit(1)).alias("count"))
+    counts = closing.where(on_time).groupBy(F.timestamp_micros(hour_us).alias("hour"), "masked").agg(
+        F.count(F.lit(1)).alias("count")
     )
     counts.write.mode("overwrite").parquet(store.path("hourly", batch_id))
 
@@ -243,33 +238,25 @@ def start_ingest(lines_stream: DataFrame, rules, root: str, checkpoint: str,
     def each(batch: DataFrame, batch_id: int) -> None:
         process_batch(store, rules, batch, batch_id, settings)
 
-    writer = lines_stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start(), store
+    return start(lines_stream, each, checkpoint, available_now), store
 
 
 def level_counts(store: EventStore) -> DataFrame:
     """The latest running level counts."""
-    snaps = store._read("level_counts", "level string, count long")
-    last = snaps.agg(F.max("batch_id")).first()[0]
-    return snaps.where(F.col("batch_id") == last).select("level", "count")
+    return _latest_level_counts(store)
 
 
 def fatal_alerts(store: EventStore) -> DataFrame:
     """Alerts for events that are fatal in the current table, once each."""
     current = store.view()
     fatal = current.where(~F.col("ignored") & F.col("level").isin(*FATAL_LEVELS))
-    alerted = store._read("alerts").select("source", "line_start").distinct()
+    alerted = store.alerts().select("source", "line_start").distinct()
     lag = (F.unix_micros("first_received_at") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
     return fatal.join(alerted, ["source", "line_start"], "left_semi").select(
         "source", "line_start", "timestamp", "level", "message", "first_received_at", lag.alias("lag_seconds")
     )
 
 
-def header_arrivals(store: EventStore) -> DataFrame:
-    return store.lines().drop("bucket").select("source", F.col("line_no").alias("line_start"), F.col("received_at").alias("first_received_at"))
-
-
 def emitted_hourly_counts(store: EventStore) -> DataFrame:
     """The hourly counts emitted as hours closed, each hour once."""
-    return store._read("hourly", "hour timestamp, masked string, count long").drop("batch_id")
+    return store.read("hourly").drop("batch_id")

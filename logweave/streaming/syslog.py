@@ -2,29 +2,31 @@
 
 Each micro-batch (``foreachBatch``, idempotent per batch id) collapses its own
 repeats to the earliest delivery, drops lines already stored by an earlier
-batch, and appends records and rejects under ``batch_id=<id>`` folders.
-Repeats arrive at most an hour apart, so only stored lines received within
-``horizon`` before the batch's earliest arrival are consulted: the check reads
-a bounded, recent slice (Parquet statistics prune the rest), never the whole
-history.
+batch, and appends records and rejects under ``batch_id=<id>`` folders. A
+repeat may come at any later time: the keys of all stored lines are consulted,
+pruned to the batch's file buckets and range of line numbers.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.session import keep
 from logweave.sources.lines import distinct_lines
 from logweave.sources.syslog import parse_syslog, quarantine_syslog
+from logweave.sources.tables import read_folder
+from logweave.streaming.batches import bucket_of, start, stored_before
 
 RECORD_SCHEMA = (
     "source string, line_no bigint, timestamp timestamp, system string, message string, raw string, "
     "received_at timestamp, batch_id long"
 )
-SEEN_SCHEMA = "source string, line_no bigint, received_at timestamp, batch_id long"
+SEEN_SCHEMA = "source string, line_no bigint, batch_id long, bucket int"
+REJECT_SCHEMA = "source string, line_no bigint, line string, reason string, batch_id long"
 
 
 class SyslogStore:
+    """Folders of the streamed syslog tables under ``root``."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -33,42 +35,28 @@ class SyslogStore:
         base = f"{self.root}/{part}"
         return base if batch_id is None else f"{base}/batch_id={batch_id}"
 
-    def read(self, part: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).option("basePath", self.path(part)).parquet(self.path(part))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return None
-            raise
-
     def records(self) -> DataFrame:
-        return self.read("records", RECORD_SCHEMA).drop("batch_id")
+        return read_folder(self.spark, self.path("records"), RECORD_SCHEMA).drop("batch_id")
 
     def quarantine(self) -> DataFrame:
-        return self.read("quarantine", "source string, line_no bigint, line string, reason string, batch_id long")
-
-
-def process_batch(store: SyslogStore, rows: DataFrame, batch_id: int, horizon: timedelta) -> None:
-    fresh = distinct_lines(rows.select("source", "line_no", "line", "received_at")).cache()
-    seen = store.read("seen", SEEN_SCHEMA)
-    if seen is not None:
-        since = fresh.agg(F.min("received_at")).first()[0]
-        if since is not None:
-            recent = seen.where((F.col("batch_id") != batch_id) & (F.col("received_at") >= F.lit(since - horizon)))
-            fresh = fresh.join(recent.select("source", "line_no"), ["source", "line_no"], "left_anti")
-    fresh.select("source", "line_no", "received_at").write.mode("overwrite").parquet(store.path("seen", batch_id))
+        return read_folder(self.spark, self.path("quarantine"), REJECT_SCHEMA).drop("batch_id")
+
+
+def process_batch(store: SyslogStore, rows: DataFrame, batch_id: int) -> None:
+    lines = distinct_lines(rows.select("source", "line_no", "line", "received_at"))
+    lines = keep(lines.withColumn("bucket", bucket_of(F.col("source"))))
+    seen = read_folder(store.spark, store.path("seen"), SEEN_SCHEMA).where(F.col("batch_id") != batch_id)
+    fresh = keep(lines.join(stored_before(seen, lines), ["source", "line_no"], "left_anti"))
+    fresh.select("source", "line_no", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+        store.path("seen", batch_id)
+    )
+    fresh = fresh.drop("bucket")
     parse_syslog(fresh).write.mode("overwrite").parquet(store.path("records", batch_id))
     quarantine_syslog(fresh).write.mode("overwrite").parquet(store.path("quarantine", batch_id))
 
 
-def start_ingest(lines_stream: DataFrame, root: str, checkpoint: str,
-                 horizon: timedelta = timedelta(hours=2), available_now: bool = True):
+def start_ingest(lines_stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
     """Start the syslog ingestion query; returns ``(query, store)``."""
     store = SyslogStore(lines_stream.sparkSession, root)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        process_batch(store, batch, batch_id, horizon)
-
-    writer = lines_stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start(), store
+    query = start(lines_stream, lambda batch, batch_id: process_batch(store, batch, batch_id), checkpoint, available_now)
+    return query, store
