@@ -30,6 +30,14 @@ SYSLOG_PATTERN = (
     + r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2}\.\d+)([+-]\d\d:\d\d) (.*\[\d*\]): (.*)$"
 )
 
+# The start of any dated syslog line, kernel lines and lines without a year included.
+# Groups: 1 timestamp text, 2 program, 3 process id, 4 message.
+SYSLOG_HEADER_PATTERN = (
+    JVM_FLAGS
+    + r"^(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)|[A-Z][a-z]{2} [ \d]\d \d\d:\d\d:\d\d)"
+    + r" \S+ ([^\s\[:]+)(?:\[(\d*)\])?:\s?(.*)$"
+)
+
 # Leading throwable type at the start of the first stack-trace line:
 # the longest prefix of word characters, dots and dollars that ends in
 # Exception, Error or Throwable plus optional digits.

@@ -3,9 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.patterns import HEADER_PATTERN
 from logweave.functions.text import strip, throwable_type
-from logweave.functions.timestamps import parse_header_timestamp
 from logweave.operators.assembly import (
     DEFAULT_CHUNK_LINES,
     assemble_lines,
@@ -13,7 +11,7 @@ from logweave.operators.assembly import (
     raw_text,
     stack_trace_text,
 )
-from logweave.operators.headers import header_fields
+from logweave.operators.headers import CI_HEADER, HeaderFormat, header_fields
 
 BASE_COLUMNS = [
     "source", "line_start", "line_end", "timestamp", "timestamp_raw", "thread_id", "level",
@@ -30,20 +28,20 @@ EVENT_SCHEMA = (
 
 
 def parse_events(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
-                 pattern: str = HEADER_PATTERN) -> DataFrame:
+                 header: HeaderFormat = CI_HEADER) -> DataFrame:
     """Events with their parsed fields, before templates and rules.
 
     Input: distinct lines ``source, line_no, line``. Output: the base event
     columns plus ``n_lines``. The header fields are extracted once per event
     from its first line.
     """
-    ev = assemble_lines(lines, chunk_lines, pattern)
-    fields = header_fields(header_line(), pattern)
+    ev = assemble_lines(lines, chunk_lines, header.pattern)
+    fields = header_fields(header_line(), header)
     return ev.select(
         "source",
         "line_start",
         "line_end",
-        parse_header_timestamp(fields["timestamp_raw"]).alias("timestamp"),
+        header.read_time(fields["timestamp_raw"]).alias("timestamp"),
         *[c.alias(name) for name, c in fields.items()],
         stack_trace_text().alias("stack_trace"),
         raw_text().alias("raw"),

@@ -12,8 +12,9 @@ the wildcard ``<*>``). Those blocks are independent, which is the parallelism:
    non-wildcard template token. A text joins the most similar template if the
    similarity is at least the threshold (ties: more wildcards, then older),
    turning differing positions into ``<*>``; otherwise it starts a template.
-   Candidates are found through a ``(position, token)`` index, so a text is
-   only compared with templates sharing a token with it.
+   Candidates are found through a ``(position, token)`` index. A template that
+   is similar enough shares several tokens, so it is still found when the
+   text's commonest tokens, such as the shared first one, are not looked up.
 3. Templates are numbered 1..n by their first event, a global numbering of
    the (small) template table, never of the events.
 
@@ -21,6 +22,9 @@ Each distinct text is clustered once, and every event receives its
 template's final text.
 """
 
+from collections import Counter
+from itertools import chain
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +36,20 @@ from logweave.session import keep, ship_by_value
 WILDCARD = "<*>"
 DEFAULT_SIMILARITY = 0.4
 
-_BLOCK_OUT = "n_tokens int, block string, masked string, local_id long, template string"
+_BLOCK_OUT = (
+    "masked string, n long, first_source string, first_line_start long, n_tokens int, block string, "
+    "local_id long, template string"
+)
+
+
+def fewest_shared(n_tokens: int, similarity: float) -> int:
+    """Tokens that a text of ``n_tokens`` shares with any template it may join, one at least."""
+    shared = max(int(similarity * n_tokens), 1)
+    while shared > 1 and (shared - 1) / n_tokens >= similarity:
+        shared -= 1
+    while shared / n_tokens < similarity:
+        shared += 1
+    return shared
 
 
 def cluster_texts(texts, similarity: float = DEFAULT_SIMILARITY):
@@ -46,35 +63,34 @@ def cluster_texts(texts, similarity: float = DEFAULT_SIMILARITY):
     index = {}
     assigned = []
     for text in texts:
-        toks = text.split()
-        n = len(toks)
-        hits = {}
-        for i, tok in enumerate(toks):
-            for c in index.get((i, tok), ()):
-                hits[c] = hits.get(c, 0) + 1
-        best, best_key = None, None
-        for c, h in hits.items():
-            key = (h, wilds[c], -c)
-            if best_key is None or key > best_key:
-                best, best_key = c, key
-        if n == 0 and templates:
-            best, best_key = 0, (0, 0, 0)
-        if best is not None and (n == 0 or best_key[0] / n >= similarity):
-            tmpl = templates[best]
-            for i, tok in enumerate(toks):
-                if tmpl[i] != WILDCARD and tmpl[i] != tok:
-                    index[(i, tmpl[i])].discard(best)
-                    tmpl[i] = WILDCARD
+        words = text.split()
+        if not words:
+            if not templates:
+                templates.append([])
+            assigned.append(0)
+            continue
+        holders = sorted((index.get(place, ()) for place in enumerate(words)), key=len)
+        needed = fewest_shared(len(words), similarity)
+        rare, common = holders[: len(words) - needed + 1], holders[len(words) - needed + 1 :]
+        shared = Counter(chain.from_iterable(rare))
+        ranked = ((n + sum(c in held for held in common), wilds[c], -c) for c, n in shared.items())
+        n_shared, _, best = max(ranked, default=(0, 0, 0))
+        if n_shared >= needed:
+            best = -best
+            template = templates[best]
+            for i, word in enumerate(words):
+                if template[i] != WILDCARD and template[i] != word:
+                    index[i, template[i]].discard(best)
+                    template[i] = WILDCARD
                     wilds[best] += 1
-            assigned.append(best)
         else:
-            c = len(templates)
-            templates.append(list(toks))
-            wilds.append(sum(1 for t in toks if t == WILDCARD))
-            for i, tok in enumerate(toks):
-                if tok != WILDCARD:
-                    index.setdefault((i, tok), set()).add(c)
-            assigned.append(c)
+            best = len(templates)
+            templates.append(words)
+            wilds.append(words.count(WILDCARD))
+            for i, word in enumerate(words):
+                if word != WILDCARD:
+                    index.setdefault((i, word), set()).add(best)
+        assigned.append(best)
     return assigned, [" ".join(t) for t in templates]
 
 
@@ -85,13 +101,7 @@ def _cluster_block_frame(similarity: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["first_source", "first_line_start"], kind="stable")
         ids, texts = cluster_texts(pdf["masked"].tolist(), similarity)
-        return pd.DataFrame({
-            "n_tokens": pdf["n_tokens"].to_numpy(),
-            "block": pdf["block"].to_numpy(),
-            "masked": pdf["masked"].to_numpy(),
-            "local_id": ids,
-            "template": [texts[i] for i in ids],
-        })
+        return pdf.assign(local_id=ids, template=[texts[i] for i in ids])
     return run
 
 
@@ -115,10 +125,7 @@ def cluster_distinct_texts(events: DataFrame, text_col: str = "masked", order_co
         F.size(toks).cast("int").alias("n_tokens"),
         F.when(head.rlike(r"(?U)\d"), F.lit(WILDCARD)).otherwise(head).alias("block"),
     )
-    clustered = blocked.groupBy("n_tokens", "block").applyInPandas(
-        _cluster_block_frame(similarity), _BLOCK_OUT
-    )
-    return clustered.join(blocked.select("masked", "n", "first_source", "first_line_start"), "masked")
+    return blocked.groupBy("n_tokens", "block").applyInPandas(_cluster_block_frame(similarity), _BLOCK_OUT)
 
 
 def mine(events: DataFrame, text_col: str = "masked", order_cols=("source", "line_start"),

@@ -115,7 +115,7 @@ def static_condition(rule: Rule, template_col: str = "template_id") -> Column:
 
 
 def level_condition(rule: Rule, level: Column) -> Column:
-    return F.lit(True) if not rule.level else (level == F.lit(rule.level))
+    return F.lit(True) if not rule.level else level.eqNullSafe(F.lit(rule.level))
 
 
 def matches(rule: Rule, level: Column = None, template_col: str = "template_id") -> Column:
@@ -149,7 +149,7 @@ def _fold(rules, template_col: str, track_hits: bool) -> Column:
         init_fields.append(F.array().cast("array<int>").alias("hits"))
 
     def step(acc, r):
-        hit = r["hit"] & (r["lvl"].isNull() | (acc["level"] == r["lvl"]))
+        hit = r["hit"] & (r["lvl"].isNull() | acc["level"].eqNullSafe(r["lvl"]))
         is_ignore, is_tag, is_level = r["act"] == 1, r["act"] == 2, r["act"] == 3
         fields = [
             F.when(hit & is_level, r["arg"]).otherwise(acc["level"]).alias("level"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logweave.operators.assembly import DEFAULT_CHUNK_LINES
 from logweave.operators.events import BASE_COLUMNS, EVENT_COLUMNS, parse_events, template_input
+from logweave.operators.headers import CI_HEADER, HeaderFormat
 from logweave.operators.masking import mask
 from logweave.operators.mining import DEFAULT_SIMILARITY, assign, mine
 from logweave.operators.rules import apply_rules, load_rules
@@ -25,6 +26,7 @@ from logweave.sources.tables import read_table
 class Settings:
     chunk_lines: int = DEFAULT_CHUNK_LINES
     similarity: float = DEFAULT_SIMILARITY
+    header: HeaderFormat = CI_HEADER
 
 
 def parsed_events(rows: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -34,7 +36,7 @@ def parsed_events(rows: DataFrame, settings: Settings = Settings()) -> DataFrame
     ``received_at``); repeated deliveries collapse first.
     """
     cols = [c for c in ("source", "line_no", "line", "received_at") if c in rows.columns]
-    ev = parse_events(rows.select(*cols), settings.chunk_lines)
+    ev = parse_events(rows.select(*cols), settings.chunk_lines, settings.header)
     ti = template_input(F.col("message"), F.col("stack_trace"))
     return ev.withColumn("template_input", ti).withColumn("masked", mask(F.col("template_input")))
 

@@ -105,17 +105,17 @@ def template_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_counts(events_table(spark, tables_dir))
 
 
-def anomaly_scores(series: DataFrame, hours: int = 24) -> DataFrame:
-    """z-score of each hourly count against the template's previous ``hours`` hours.
+def with_baseline(series: DataFrame, *keys: str, hours: int = 24) -> DataFrame:
+    """Hourly counts with the mean and population deviation of the same keys' previous ``hours`` hours.
 
     Missing hours count as 0; hours before the first hour of the whole input
-    are absent. Sums come from a range window over the template's (sparse)
-    series; the variance is computed exactly in integers.
+    are absent, and both are null if no hour is left. Sums come from a range
+    window over the (sparse) series; the variance is computed exactly in integers.
     """
     h = (epoch_us(F.col("hour")) / F.lit(US_PER_HOUR)).cast("long")
     s = series.withColumn("h", h)
     first_h = s.agg(F.min("h").alias("first_h"))
-    w = Window.partitionBy("template_id").orderBy("h").rangeBetween(-hours, -1)
+    w = Window.partitionBy(*keys).orderBy("h").rangeBetween(-hours, -1)
     s = (
         s.crossJoin(F.broadcast(first_h))
         .withColumn("n", F.least(F.lit(hours), F.col("h") - F.col("first_h")))
@@ -126,8 +126,15 @@ def anomaly_scores(series: DataFrame, hours: int = 24) -> DataFrame:
     mean = F.when(F.col("n") > 0, F.col("s1") / n)
     var_num = F.col("n") * F.col("s2") - F.col("s1") * F.col("s1")
     std = F.when(F.col("n") > 0, F.sqrt(F.greatest(var_num, F.lit(0)).cast("double")) / n)
-    z = F.when(std > 0, (F.col("count") - mean) / std)
-    return s.select("hour", "template_id", "count", mean.alias("baseline_mean"), std.alias("baseline_std"), z.alias("z"))
+    return s.select(*series.columns, mean.alias("baseline_mean"), std.alias("baseline_std"))
+
+
+def anomaly_scores(series: DataFrame, hours: int = 24) -> DataFrame:
+    """z-score of each hourly count against the template's previous ``hours`` hours."""
+    z = F.when(F.col("baseline_std") > 0, (F.col("count") - F.col("baseline_mean")) / F.col("baseline_std"))
+    return with_baseline(series, "template_id", hours=hours).select(
+        "hour", "template_id", "count", "baseline_mean", "baseline_std", z.alias("z")
+    )
 
 
 def template_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,13 +8,14 @@ from logweave.operators.events import EVENT_COLUMNS
 from logweave.operators.rules import apply_rules as apply_fold
 from logweave.operators.rules import matches, validate
 from logweave.plans.analysis import Settings, load, parsed_events, ruleset, untemplated, with_templates
-from logweave.session import stable
+from logweave.session import keep, stable
 from logweave.sinks.events_table import read_events_table, write_events_table
 
 
 def templated_events(spark: SparkSession, tables_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Events with parsed levels and templates, before any rule."""
-    ev, _ = with_templates(parsed_events(load(spark, tables_dir, "ci_log_lines"), settings), settings)
+    parsed = keep(parsed_events(load(spark, tables_dir, "ci_log_lines"), settings))
+    ev, _ = with_templates(parsed, settings)
     return ev.withColumn("tags", F.array().cast("array<string>")).withColumn("ignored", F.lit(False))
 
 
@@ -30,8 +31,8 @@ def match_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _apply_subset(spark, tables_dir, keep, shows_template=False) -> DataFrame:
-    rules = [r for r in ruleset(spark, tables_dir) if keep(r)]
+def _apply_subset(spark, tables_dir, chosen, shows_template=False) -> DataFrame:
+    rules = [r for r in ruleset(spark, tables_dir) if chosen(r)]
     if shows_template or any(r.template_id is not None for r in rules):
         return apply_fold(templated_events(spark, tables_dir), rules)
     return apply_fold(untemplated(parsed_events(load(spark, tables_dir, "ci_log_lines"))), rules)
@@ -61,26 +62,33 @@ def apply_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("source", "line_start", "template_id", "level", "tags", "ignored")
 
 
-def rule_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per rule: events it matched at its turn, and events it changed."""
-    rules = ruleset(spark, tables_dir)
-    ev = apply_fold(templated_events(spark, tables_dir), rules, track_hits=True)
-    aggs = []
-    for i, _ in enumerate(rules):
-        h = F.col("rule_hits")[i]
-        aggs.append(F.count(F.when(h >= 1, 1)).alias(f"m{i}"))
-        aggs.append(F.count(F.when(h == 2, 1)).alias(f"a{i}"))
-    totals = ev.agg(*aggs)
-    stack = F.explode(F.array(*[
+def hit_counts(events: DataFrame, rules, *by: str) -> DataFrame:
+    """Per group of ``by`` and rule: events that the rule matched at its turn, and those it changed.
+
+    Every rule has a row in every group. The counts of all rules come from one
+    aggregate, so only one row per group and task is shuffled.
+    """
+    hits = [F.col("rule_hits")[i] for i in range(len(rules))]
+    counted = F.array(*[
         F.struct(
-            F.lit(r.rule_no).cast("int").alias("rule_no"),
-            F.lit(r.name).alias("name"),
-            F.col(f"m{i}").alias("matched"),
-            F.col(f"a{i}").alias("acted"),
+            F.lit(r.rule_no).cast("int").alias("rule_no"), F.lit(r.name).alias("name"),
+            F.count_if(h >= 1).alias("matched"), F.count_if(h == 2).alias("changed"),
         )
-        for i, r in enumerate(rules)
-    ]))
-    return totals.select(stack.alias("r")).select("r.*")
+        for r, h in zip(rules, hits)
+    ])
+    totals = apply_fold(events, rules, track_hits=True).groupBy(*by).agg(counted.alias("counts"))
+    return totals.select(*by, F.inline("counts"))
+
+
+def rule_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rule: events it matched at its turn, and events it changed."""
+    counts = hit_counts(templated_events(spark, tables_dir), ruleset(spark, tables_dir))
+    return counts.withColumnRenamed("changed", "acted")
+
+
+def rule_coverage_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same per log file, to tune the ruleset for one controller; rules without a match there count 0."""
+    return hit_counts(templated_events(spark, tables_dir), ruleset(spark, tables_dir), "source")
 
 
 def validate_ruleset(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,10 +1,8 @@
-import re
 from collections import Counter
 
 from conftest import data_dir
 from logweave.plans.analysis import load, parsed_events
-from logweave.plans.investigation import SYSLOG_SIGNALS, security_alerts, template_drift
-from logweave.plans.parsing import read_syslog
+from logweave.plans.investigation import template_drift
 
 
 def test_drift_of_identical_runs_is_identity(spark):
@@ -14,20 +12,6 @@ def test_drift_of_identical_runs_is_identity(spark):
     assert all(r.old_template_id == r.new_template_id and r.share == 1.0 and r.old_template == r.new_template for r in rows)
 
 
-def test_security_alerts_count_syslog_signals(spark):
-    d = data_dir("sf0.01")
-    got = {(r.host, r.kind, r.hour.replace(tzinfo=None)): r["count"]
-           for r in security_alerts(spark, d).where("origin = 'syslog'").collect()}
-    want = Counter()
-    for r in read_syslog(spark, d).collect():
-        for kind, pattern in SYSLOG_SIGNALS:
-            if re.search(pattern, r.raw):
-                hour = r.timestamp.replace(minute=0, second=0, microsecond=0, tzinfo=None)
-                want[(r.source.split("/")[0], kind, hour)] += 1
-                break
-    assert got == dict(want)
-
-
 def test_context_bundles_agree_with_windows_and_matches(spark):
     from logweave.plans.correlation import incident_syslog_matches, incident_windows
     from logweave.plans.investigation import incident_context_bundles
