@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from logweave.llm import language, licenses, personal_data, quality
-from logweave.llm.line_dedup import edit_distance, remove_repeated_lines
+from logweave.llm.line_dedup import edit_distance, plain_words, remove_repeated_lines
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -146,3 +146,22 @@ def test_repeated_lines_go(docs):
     found = {(r["doc_id"], r["n_lines"], r["n_removed"], r["text"]) for r in remove_repeated_lines(made).collect()}
     assert found == {(1, 3, 1, f"{line}\n"), (2, 4, 1, "own words here\n\n"), (3, 0, 0, None), (4, 1, 0, ""), (5, 1, 1, "")}
     assert remove_repeated_lines(docs([])).count() == 0
+
+
+def test_lines_with_edited_words_go(docs):
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9)))
+    lines = []
+    for n in [1, 2, 3, 4, 6, 8, 12, 20, 40, 80] * 20:  # made up for the test
+        words = [word() + "xyzxyzxyz" * (n == 1) for _ in range(n)]
+        other = list(words)
+        for _ in range(max(1, n // 15)):
+            i = rng.randrange(n)
+            other[i] = word() if n > 10 else other[i][:-1] + "q"
+        lines += [" ".join(words), " ".join(other)]
+    lines += ["日本語の文章には空白がありませんので単語では比べられません", "日本語の文章には空白がありませんので単語では比べられます"]
+    plain = [b" ".join(plain_words(line.encode())) for line in lines]
+    similar = lambda a, b: edit_distance(a, b) <= 0.1 * max(len(a), len(b))
+    expected = {i for i, a in enumerate(plain) if any(similar(a, b) for b in plain[:i])}
+    found = {r["doc_id"] for r in remove_repeated_lines(docs(enumerate(lines))).where("n_removed = 1").collect()}
+    assert len(expected) > 150 and found == expected
