@@ -28,8 +28,26 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: After "://": a user, perhaps a password, and a host.
 LOGIN = re.compile(r"[A-Za-z0-9._~%!$&'*+,;=-]+(?::[^\s/@]*)?@[A-Za-z0-9.-]+")
 SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]{0,15}\Z")
-#: After a cue: a separator, and an identifier of at least six characters.
-IDENTIFIER = re.compile(r"""(?:[ _-]?(?:no|number|id|key)\b\.?)?["']?\s{0,3}[:=#]?\s{0,3}["']?([A-Za-z0-9][A-Za-z0-9_-]{4,}[A-Za-z0-9])""")
+#: Between a cue and its identifier.
+SEPARATOR = r"""(?:[ _-]?(?i:no|number|id|key)\b\.?)?["']?\s{0,3}[:=#]?\s{0,3}["']?"""
+#: An identifier of at least six characters.
+IDENTIFIER = re.compile(SEPARATOR + r"([A-Za-z0-9][A-Za-z0-9_-]{4,}[A-Za-z0-9])")
+#: Digits in groups, as account and social security numbers are printed.
+GROUPED = re.compile(SEPARATOR + r"([0-9]{2,}(?:[\x20-][0-9]{2,})+)(?![A-Za-z0-9])")
+FEWEST_GROUPED_DIGITS = 8
+#: An international bank account number, perhaps in groups: country, check digits and the rest.
+IBAN = re.compile(SEPARATOR + r"([A-Za-z]{2}[0-9]{2}(?:[\x20-]?[A-Za-z0-9]){11,29})")
+#: How many characters it has in each country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+        30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 #: Words that announce an identifier.
 CUES = (
     "account", "api_key", "api key", "apikey", "iban", "passport", "passwd", "password", "secret", "ssn",
@@ -43,6 +61,15 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
+def parse_iban(text: str, start: int, end: int) -> tuple[int, int] | None:
+    """The bank account number at ``start``, if it has its country's length and the right check digits."""
+    places = [i for i in range(start, end) if text[i].isalnum()][: IBAN_LENGTHS.get(text[start : start + 2].upper(), 0)]
+    code = "".join(text[i] for i in places)
+    if not code or len(code) < IBAN_LENGTHS[code[:2].upper()] or text[places[-1] + 1 : places[-1] + 2].isalnum():
+        return None
+    return (start, places[-1] + 1) if int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1 else None
+
+
 def parse_email(text: str, at: int, after: int) -> tuple[int, int] | None:
     """The address around the at-sign at ``at``; it may not begin before ``after``."""
     start = at
@@ -78,10 +105,21 @@ def parse_login(text: str, at: int) -> tuple[int, int] | None:
 
 
 def parse_account(text: str, start: int, end: int) -> tuple[int, int] | None:
-    """The identifier after a cue word; it must hold two digits at least."""
-    if (start and text[start - 1].isalnum()) or not (found := IDENTIFIER.match(text, end)):
+    """The identifier after a cue word: a bank account number, digits in groups, or a word with two digits at least."""
+    if start and text[start - 1].isalnum():
         return None
-    return found.span(1) if sum(c.isdigit() for c in found[1]) >= 2 else None
+    if (found := IBAN.match(text, end)) and (span := parse_iban(text, *found.span(1))):
+        return span
+    grouped, found = GROUPED.match(text, end), IDENTIFIER.match(text, end)
+    if grouped and sum(c.isdigit() for c in grouped[1]) >= FEWEST_GROUPED_DIGITS and not (found and found.end() > grouped.end(1)):
+        return grouped.span(1)
+    return found.span(1) if found and sum(c.isdigit() for c in found[1]) >= 2 else None
+
+
+def lower_case(text: str) -> str:
+    """``text`` in lower case, every character in its place."""
+    lower = text.lower()
+    return lower if len(lower) == len(text) else "".join(c if len(c.lower()) > 1 else c.lower() for c in text)
 
 
 def find_spans():
@@ -90,14 +128,13 @@ def find_spans():
     for anchor in ("@", "+", "://", *"0123456789"):
         anchors.add_word(anchor, (anchor, 1))
     for cue in CUES:
-        for form in (cue, cue.capitalize(), cue.upper()):
-            anchors.add_word(form, ("cue", len(form)))
+        anchors.add_word(cue, ("cue", len(cue)))
     anchors.make_automaton()
 
     def spans(text: str) -> list[tuple[int, int, int]]:
         base, more = [], []
         email_end = ip_end = card_end = 0
-        for last, (anchor, length) in anchors.iter(text):
+        for last, (anchor, length) in anchors.iter(lower_case(text)):
             span = None
             if anchor == "@":
                 if span := parse_email(text, last, email_end):
@@ -121,7 +158,9 @@ def find_spans():
                     if span := parse_number(text, found, 12, 19, luhn):
                         base.append((span[0], 2, span[1]))
         held = sorted(base)
-        clear = [s for s in more if not any(b[0] < s[2] and s[0] < b[2] for b in held)] if more else []
+        # an account that only begins like other data is dropped, but one that holds them is more than they are
+        holds = lambda s, b: s[1] == 5 and s[0] < b[0] and b[2] <= s[2]
+        clear = [s for s in more if not any(b[0] < s[2] and s[0] < b[2] and not holds(s, b) for b in held)] if more else []
         return sorted(held + clear)
 
     return spans

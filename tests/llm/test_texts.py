@@ -88,6 +88,23 @@ def test_identifiers_and_redaction(docs):
     assert "9f8e7d6c5b4a" not in row["text"] and "account of nobody" in row["text"]
 
 
+#: Identifiers below are made up for the test or published as examples.
+@pytest.mark.parametrize(
+    ("text", "hidden"),
+    [
+        ("IBAN DE89 3704 0044 0532 0130 00 and more", "IBAN <account> and more"),
+        ("iban: GB82 WEST 1234 5698 7654 32.", "iban: <account>."),
+        ("IBAN DE88 3704 0044 0532 0130 00", "IBAN DE88 3704 0044 0532 0130 00"),
+        ("İ API key: 9f8e7d6c5b4a", "İ API key: <account>"),
+        ("Tax ID: 12-3456789", "Tax ID: <account>"),
+        ("Social Security number 123-45-6789", "Social Security number <account>"),
+        ("Account No. 1234 5678 90, closed", "Account No. <account>, closed"),
+    ],
+)
+def test_written_forms_of_identifiers(text, hidden):
+    assert personal_data.hide_spans()(text) == (hidden,)
+
+
 def test_language_of_held_out_texts(spark, docs):
     rng = random.Random(2)
     vocabulary = {"aa": ["lorem", "ipsum", "dolor", "amet"], "bb": ["żółw", "gęś", "jaźń", "łódź"]}
