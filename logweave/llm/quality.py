@@ -31,8 +31,8 @@ TREES = 64
 ROWS_PER_TREE = 256
 #: A rule may reject one good document for this many bad ones.
 BAD_PER_GOOD = 50
-#: What a rule has to gain, as a share of the labelled rows, to be used.
-LEAST_GAIN = 0.01
+#: A rule is used if chance would give it its gain less often than this.
+MOST_CHANCE = 1e-6
 
 
 def count_rules():
@@ -141,18 +141,19 @@ def calibrate(scored: DataFrame, labels: DataFrame, n_rules: int) -> list[float]
     The rules take turns, and each one answers for the labelled rows that the
     rules before it have left. Its threshold rejects the most bad rows after
     each lost good one has been charged as ``BAD_PER_GOOD`` bad ones. A rule
-    that gains too little is not used, as its threshold would be a guess.
+    whose gain may be chance is not used, as its threshold would be a guess.
     """
     labelled = scored.join(labels.select("doc_id", "quality").where("quality is not null"), "doc_id")
     labelled, limits = stable(labelled.select("quality", "paths")), []
-    least = LEAST_GAIN * labelled.count()
+    bad = F.count(F.when(F.col("quality") == 0, 1)).alias("bad")
     for rule in range(n_rules):
         path = F.col("paths")[rule]
         step = F.floor(path * 20).alias("step")
         gain = F.sum(F.when(F.col("quality") == 0, 1).otherwise(-BAD_PER_GOOD)).alias("gain")
-        gains = labelled.groupBy(step).agg(gain).toPandas().sort_values("step")
+        gains = labelled.groupBy(step).agg(gain, bad, F.count(F.lit(1)).alias("n")).toPandas().sort_values("step")
         gained = gains.gain.cumsum()
-        limits.append(float(gains.step[gained.idxmax()] + 1) / 20 if len(gains) and gained.max() > least else 0.0)
+        share = gains.bad.sum() / max(1, gains.n.sum())  # so often is a row drawn at random bad
+        limits.append(float(gains.step[gained.idxmax()] + 1) / 20 if len(gains) and gained.max() > 0 and share ** float(gained.max()) < MOST_CHANCE else 0.0)
         labelled = labelled.where(path >= limits[-1])
     return limits
 

@@ -42,6 +42,14 @@ def test_anomalous_documents_are_rejected(spark, docs):
     assert quality.judge_documents(docs([]), labels).count() == 0
 
 
+def test_rare_junk_calibrates_a_rule(spark):
+    rows = [(i, [1.0 if i < 20 else 5.0, float(i % 7)]) for i in range(4000)]
+    scored = spark.createDataFrame(rows, "doc_id bigint, paths array<double>")
+    labels = spark.createDataFrame([(i, int(i >= 20)) for i in range(4000)], "doc_id bigint, quality int")
+    first, second = quality.calibrate(scored, labels, 2)
+    assert 1 < first < 5 and second == 0
+
+
 #: Addresses and numbers below are made up for the test.
 PERSONAL = [
     "a.b@c.de,x@y, @z.com p@q.r.s@t.uv",
