@@ -1,4 +1,3 @@
-import os
 import sys
 from pathlib import Path
 
@@ -9,11 +8,6 @@ sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 from logweave.session import build_session
 
 
-def data_dir(sf: str) -> str:
-    """Folder of the test tables at scale ``sf`` (or 'odd')."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(

@@ -3,7 +3,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from brute import events as brute_events
-from conftest import data_dir
+from tables_dir import data_dir
 from logweave.operators.bandjoin import interval_join
 from logweave.plans.correlation import fatal_syslog_correlation, incident_windows
 from logweave.plans.parsing import read_syslog

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tables_dir import data_dir
 from logweave.operators import analytics as A
 from logweave.plans.analysis import Settings, events_table
 from logweave.plans.insights import approx_top, sample_event_examples

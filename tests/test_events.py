@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute import events as brute_events
-from conftest import data_dir
+from tables_dir import data_dir
 from logweave.plans.analysis import Settings, parsed_events
 from logweave.sources.tables import read_table
 

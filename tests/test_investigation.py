@@ -1,6 +1,6 @@
 from collections import Counter
 
-from conftest import data_dir
+from tables_dir import data_dir
 from logweave.plans.analysis import load, parsed_events
 from logweave.plans.investigation import template_drift
 

@@ -1,7 +1,7 @@
 from collections import Counter, defaultdict
 from datetime import datetime
 
-from conftest import data_dir
+from tables_dir import data_dir
 from logweave.functions.patterns import FATAL_LEVELS
 from logweave.operators.rules import Rule
 from logweave.plans import investigation, issues, log_files, parsing, rule_jobs, syslog_jobs

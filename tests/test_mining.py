@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conftest import data_dir
+from tables_dir import data_dir
 from logweave.operators.mining import WILDCARD, cluster_texts
 from logweave.plans import parsing
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tables_dir import data_dir
 from logweave.operators.rules import apply_rules, rules_from_rows
 from logweave.plans.analysis import events_table
 from logweave.plans.correlation import _incidents, _records, fatal_pairs, incident_event_rows

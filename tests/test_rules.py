@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from brute import apply_rules as brute_apply
-from conftest import data_dir
+from tables_dir import data_dir
 from logweave.operators.rules import apply_rules, load_rules, rules_from_rows
 from logweave.plans.analysis import Settings, parsed_events, with_templates
 from logweave.plans.rule_jobs import rule_hit_counts, validate_ruleset

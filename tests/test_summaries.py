@@ -2,7 +2,7 @@ import bisect
 from collections import defaultdict
 
 from brute import events as brute_events
-from conftest import data_dir
+from tables_dir import data_dir
 from logweave.plans.correlation import fatal_syslog_correlation, syslog_programs_near_fatal
 from logweave.plans.insights import approx_ingest_lag_quantiles
 from logweave.plans.parsing import read_syslog

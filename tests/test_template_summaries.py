@@ -1,7 +1,7 @@
 from collections import defaultdict
 
 from brute import LEADING_TYPE
-from conftest import data_dir
+from tables_dir import data_dir
 from logweave.plans import insights
 from logweave.plans.analysis import events_table
 
