@@ -13,6 +13,7 @@ by Spark's own committer, so a lost executor leaves no half-written segment.
 """
 
 import os
+import string
 import struct
 from collections.abc import Iterator
 
@@ -29,8 +30,9 @@ from logweave.session import ship_by_value, work_dir
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 SEGMENT_TOKENS = 1 << 20
-#: Ids of this many distinct words are remembered by a Python worker.
-CACHED_WORDS = 800_000
+#: Memory that a Python worker may take for words and their ids, characters of the longest word among them,
+#: and what a word takes besides its characters and ids.
+CACHE_BYTES, LONGEST_KEPT, ENTRY_BYTES = 160 << 20, 64, 180
 #: Bits of the bitmap that one entry of the directory covers.
 RANK_BITS = 512
 
@@ -89,78 +91,94 @@ def token(levels: list[dict[str, bytes]], at: int) -> int:
     return found
 
 
-def word_encoder(tokenizer_json: str, known: dict[str, bytes]):
-    """The function that turns texts into arrays of ids, for tokenizers that drop white space.
+class Words(dict):
+    """Encoded words in bounded memory; those not met for long are forgotten first, very long ones at once."""
 
-    Such a tokenizer treats each word alone, so every distinct word is encoded
-    once and then found in ``known``. Most words are Latin letters, perhaps with a full stop or comma.
-    For them normalizing and splitting change nothing but the case, so the
-    tokenizer's model gets the letters at once, if a trial shows that this
-    tokenizer works so.
+    def __init__(self, encode, most_bytes: int):
+        self.encode, self.most_bytes = encode, most_bytes
+        self.older, self.size = {}, 0
+
+    def __missing__(self, word: str) -> bytes:
+        if (code := self.older.get(word)) is None:
+            code = self.encode(word)
+        if len(word) <= LONGEST_KEPT:
+            self[word] = code
+            self.size += 4 * len(word) + len(code) + ENTRY_BYTES
+            if self.size > self.most_bytes / 2:
+                self.older, self.size = self.copy(), 0
+                self.clear()
+        return code
+
+
+def word_encoder(tokenizer_json: str, most_bytes: int = CACHE_BYTES):
+    """The function that turns a text into its ids, for tokenizers that drop white space.
+
+    Such a tokenizer treats each word alone, so a word that was encoded lately is
+    looked up. Most words are Latin letters, perhaps with marks after them. For
+    them normalizing and splitting change nothing but the case and cut the marks
+    off, so both parts are looked up, and the tokenizer's model gets the letters
+    at once, if a trial shows that this tokenizer works so.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    letters_of, model = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str, tokenizer.model
-    packed = lambda ids: struct.pack(f"<{len(ids)}I", *ids)
-    whole = lambda words: [packed(code.ids) for code in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-    tails = dict(zip(("", ".", ","), whole(["", ".", ","])))
-
-    def words_of(text: str) -> list[str]:
+    letters_of, tokenize = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str, tokenizer.model.tokenize
+    packed = [struct.pack("<I", i) for i in range(tokenizer.get_vocab_size())]
+    whole = lambda word: b"".join([packed[i] for i in tokenizer.encode(word, add_special_tokens=False).ids])
+
+    def direct(word: str) -> bytes:
+        if word.isalpha():
+            if word.isascii():
+                return b"".join([packed[t.id] for t in tokenize(word.lower())])
+            if max(word) <= "\u012f":
+                return b"".join([packed[t.id] for t in tokenize(letters_of(word.lower())[0][0])])
+        elif (letters := word.rstrip(string.punctuation)).isalpha():
+            return words[letters] + words[word[len(letters) :]]
+        return whole(word)
+
+    trial = ["Word", "tokenizers,", "\u00c9t\u00e9.", "stra\u00dfe", "x", "what?!"]
+    words = Words(direct, most_bytes)
+    any_case = [words[word] for word in trial] == [whole(word) for word in trial]
+    if not any_case:
+        words = Words(whole, most_bytes)
+
+    def lower(text: str) -> str:
+        """Latin text in lower case, so that fewer forms are told apart; special tokens need their case."""
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return text
+        return text if "<" in text else text.lower()
+
+    def ids_of(text: str) -> np.ndarray:
         for space in "\t\n\v\f\r":
             text = text.replace(space, " ")
-        return text.split(" ")
-
-    def direct(word: str) -> bytes | None:
-        tail = word[-1:] if word[-1:] in (".", ",") else ""
-        letters = word[: len(word) - len(tail)]
-        if not letters.isalpha() or not (ascii_only := letters.isascii()) and max(letters) > "\u012f":
-            return None
-        letters = letters.lower()
-        found = model.tokenize(letters if ascii_only else letters_of(letters)[0][0])
-        return packed([t.id for t in found]) + tails[tail]
-
-    trial = ["Word", "tokenizers,", "\u00c9t\u00e9.", "stra\u00dfe", "x"]
-    if [direct(word) for word in trial] != whole(trial):
-        direct = lambda word: None
-
-    def ids_of(texts: list[str]) -> list[np.ndarray]:
-        split = [words_of(text) for text in texts]
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        others = []
-        for word in {w for words in split for w in words if w not in known}:
-            if (code := direct(word)) is None:
-                others.append(word)
-            else:
-                known[word] = code
-        known.update(zip(others, whole(others)))
-        return [np.frombuffer(b"".join([known[w] for w in words]), "<u4") for words in split]
+        return np.frombuffer(b"".join(map(words.__getitem__, (lower(text) if any_case else text).split(" "))), "<u4")
 
     return ids_of
 
 
 def segment_writer(shared, end_id: int, segment_tokens: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = word_encoder(*shared.value)
+        tokenizer_json, kept = shared.value
+        ids_of = kept["encoder"] = kept.get("encoder") or word_encoder(tokenizer_json)
         part, first, length = TaskContext.get().partitionId(), 0, 0
-        doc_ids, ends, parts = [], [], []
+        doc_ids, ends, parts, end = [], [], [], np.array([end_id], np.uint32)
 
         def segment() -> pa.RecordBatch:
             row = [part, first, length, doc_ids, ends, encode(np.concatenate(parts))]
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, SEGMENT)], schema=SEGMENT)
 
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                some = batch.slice(at, 256)
-                for doc_id, ids in zip(some["doc_id"].to_pylist(), ids_of([t or "" for t in some["text"].to_pylist()])):
-                    doc_ids.append(doc_id)
-                    parts += [ids, np.array([end_id], np.uint32)]
-                    length += len(ids) + 1
-                    ends.append(length)
-                    if length >= segment_tokens:
-                        yield segment()
-                        first, length = first + length, 0
-                        doc_ids, ends, parts = [], [], []
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                ids = ids_of(text.as_py() or "")
+                doc_ids.append(doc_id.as_py())
+                parts += [ids, end]
+                length += len(ids) + 1
+                ends.append(length)
+                if length >= segment_tokens:
+                    yield segment()
+                    first, length = first + length, 0
+                    doc_ids, ends, parts = [], [], []
         if doc_ids:
             yield segment()
 
@@ -185,7 +203,7 @@ def write_tokens(
     """
     ship_by_value(__name__)
     with open(tokenizer_file, encoding="utf-8") as file:
-        # A Python worker keeps its copy from task to task, and with it the words it has encoded.
+        # A Python worker keeps its copy from task to task, and with it the encoder and the words that it remembers.
         shared = docs.sparkSession.sparkContext.broadcast((file.read(), {}))
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     if by_id:

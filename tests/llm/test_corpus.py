@@ -169,3 +169,14 @@ def test_token_files_hold_what_the_tokenizer_says(docs, spark):
     table = tokens.token_table(docs(rows[:1])).collect()
     assert table[0]["ids_crc32"] == zlib.crc32(found[3]["ids"])
     assert tokens.token_table(docs([])).count() == 0
+
+
+def test_encoder_memory_is_bounded():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], tokens.TOKENIZER), encoding="utf-8") as file:
+        ids_of = tokens.word_encoder(file.read(), most_bytes=200_000)
+    library, rng = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], tokens.TOKENIZER)), random.Random(10)
+    (words,) = (c.cell_contents for c in ids_of.__closure__ if isinstance(c.cell_contents, tokens.Words))
+    texts = [" ".join("".join(rng.choices("aBcdeÉß.,!?<|'1日", k=rng.randint(1, 7))) for _ in range(300)) for _ in range(60)]
+    for text in [*texts, "x" * 100_000, "<|endoftext|> A <|ENDOFTEXT|> Isn't it's I'M", "文字" * 5000]:
+        assert ids_of(text).tolist() == library.encode(text, add_special_tokens=False).ids
+        assert sum(4 * len(w) + len(code) + tokens.ENTRY_BYTES for half in (words, words.older) for w, code in half.items()) <= 210_000
