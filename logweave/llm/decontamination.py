@@ -2,10 +2,10 @@
 
 A document is looked at in windows as long as each benchmark item. A window can
 only be as similar as asked if it shares a shingle of five words with the item,
-so windows lie where such shingles do. Each window gets a SimHash fingerprint
-of its words and meets the items of its length on blocks of the fingerprint:
-with one block more than the bits that may differ, no item within that radius is
-missed. What remains is compared exactly, by shingles weighted with how often
+so windows lie where such shingles do, each for the item it shares one with.
+A window gets a SimHash fingerprint of its words and meets that item on blocks of
+the fingerprint: with one block more than the bits that may differ, no item within
+that radius is missed. What remains is compared exactly, by shingles weighted with how often
 they occur.
 
 All of it is DataFrame operations.
@@ -65,13 +65,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = LEAST_SIMILARIT
     """
     items = items.select("item_id", word_hashes("text").alias("item_words")).where(F.size("item_words") >= SHINGLE_WORDS)
     items = items.withColumn("n_words", F.size("item_words")).withColumn("item_shingles", shingles("item_words"))
-    seeds = items.select("n_words", F.posexplode("item_shingles").alias("item_at", "shingle")).distinct()
+    seeds = items.select("item_id", "n_words", F.posexplode("item_shingles").alias("item_at", "shingle")).distinct()
 
     read = docs.where("text is not null").select(F.xxhash64("text").alias("text_key"), word_hashes("text").alias("words"))
     places = read.select("text_key", F.posexplode(shingles("words")).alias("at", "shingle"))
     windows = (
         places.join(small_side(seeds), "shingle")
-        .select("text_key", "n_words", F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("first_word"))
+        .select("text_key", "item_id", "n_words", F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("first_word"))
         .distinct()
     )
     windows = small_side(windows)
@@ -83,18 +83,18 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = LEAST_SIMILARIT
         .select("text_key", word_hashes("text").alias("words"))
     )
     cut = texts.join(windows, "text_key").select(
-        "text_key", "n_words", "first_word", F.slice("words", F.col("first_word") + 1, F.col("n_words")).alias("window")
+        "text_key", "item_id", "n_words", "first_word", F.slice("words", F.col("first_word") + 1, F.col("n_words")).alias("window")
     )
     marked = cut.withColumn("bits", fingerprint("window"))
     known = items.withColumn("item_bits", fingerprint("item_words")).select(
-        "item_id", "n_words", "item_shingles", "item_bits", F.explode(blocks("item_bits")).alias("block")
+        "item_id", "item_shingles", "item_bits", F.explode(blocks("item_bits")).alias("block")
     )
     differing = F.aggregate(
         F.zip_with("bits", "item_bits", lambda x, y: (x != y).cast("int")), F.lit(0), lambda n, x: n + x
     )
     met = (
         marked.withColumn("block", F.explode(blocks("bits")))
-        .join(small_side(known), ["n_words", "block"])
+        .join(small_side(known), ["item_id", "block"])
         .where(differing <= RADIUS)
         .dropDuplicates(["text_key", "first_word", "n_words", "item_id"])
         .withColumn("window_shingles", shingles("window"))

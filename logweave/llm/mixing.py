@@ -31,6 +31,8 @@ SHARDS = 24
 BLOCKS_PER_SHARD = 64
 SEED = 20
 BUCKETS = 1 << 16
+#: Columns that give the order of a mixed corpus.
+ORDER = ("shard", "place")
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -200,30 +202,34 @@ def with_mix(
     their order. An empty table stays empty.
     """
     plan = small_side(plan_sources(docs, shards, blocks_per_shard, weights, most_passes, seed))
-    plan = plan.select(F.struct("*").alias("_plan"))
+    found = fresh_name(docs, "_plan")
+    plan = plan.select(F.struct("*").alias(found))
     here = bucket(seed)
-    copies = F.col("_plan.passes") + F.when(here <= F.col("_plan.last_bucket"), 1).otherwise(0)
-    shard_of = lambda i: F.element_at(F.filter("_plan.blocks", lambda b: b["start"] <= i * BUCKETS + here), -1)["shard"]
+    copies = F.col(f"{found}.passes") + F.when(here <= F.col(f"{found}.last_bucket"), 1).otherwise(0)
+    shard_of = lambda i: F.element_at(F.filter(f"{found}.blocks", lambda b: b["start"] <= i * BUCKETS + here), -1)["shard"]
     passes = F.slice(F.sequence(F.lit(0), F.lit(ceil(most_passes))), F.lit(1), copies)
-    return docs.join(plan, F.col("source").eqNullSafe(F.col("_plan._source")), "left").select(
-        *(docs[c] for c in docs.columns),
+    return docs.join(plan, F.col("source").eqNullSafe(F.col(f"{found}._source")), "left").select(
+        *(F.col(f"`{c}`") for c in docs.columns),
         F.struct(
             n_words().alias("size"),
-            F.col("_plan.source_size").alias("source_size"),
-            F.col("_plan.target").alias("target"),
+            F.col(f"{found}.source_size").alias("source_size"),
+            F.col(f"{found}.target").alias("target"),
             F.transform(passes, shard_of).alias("shards"),
         ).alias(name),
     )
 
 
 def mixed_corpus(docs: DataFrame, seed: int = SEED, **options) -> DataFrame:
-    """The mix itself: the rows of ``docs``, each as often as taken, by shard and shuffled within shards."""
-    name, shard, order = (fresh_name(docs, n) for n in ("_mix", "_shard", "_order"))
-    copies = with_mix(docs, name, seed=seed, **options).select(
-        *(F.col(f"`{c}`") for c in docs.columns), F.posexplode(F.col(name)["shards"]).alias(order, shard)
-    )
-    copies = copies.withColumn(order, F.xxhash64(F.lit(seed + 1), F.col(order), "doc_id", "text"))
-    return copies.repartitionByRange(shard, order).sortWithinPartitions(shard, order).drop(shard, order)
+    """The mix itself: the rows of ``docs``, each as often as taken, with its shard and its place in it.
+
+    The columns are called ``ORDER`` (with underscores added if ``docs`` has them).
+    Sorted by both, the rows lie shard by shard, shuffled within shards. They
+    are not sorted here, as whoever writes them has to do that anyway.
+    """
+    name, shard, place = (fresh_name(docs, n) for n in ("_mix", *ORDER))
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    copies = with_mix(docs, name, seed=seed, **options).select(*columns, F.posexplode(F.col(name)["shards"]).alias(place, shard))
+    return copies.select(*columns, shard, F.xxhash64(F.lit(seed + 1), F.col(place), "doc_id", "text").alias(place))
 
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -191,23 +191,21 @@ def write_tokens(
     tokenizer_file: str,
     end_id: int = END_ID,
     segment_tokens: int = SEGMENT_TOKENS,
-    by_id: bool = True,
+    order: tuple[str, ...] = ("doc_id",),
 ) -> None:
-    """Encode every text and write all ids to ``path``, in ascending order of doc_id.
+    """Encode every text and write all ids to ``path``, in ascending ``order``.
 
     A document is its ids followed by ``end_id``; a null or empty text is the
-    end id alone. Null doc_ids come first, and rows that repeat a doc_id are
-    ordered by text. With ``by_id`` false, rows stay in the order in which they
-    are read. An empty table writes a file without segments. The tokenizer must
+    end id alone. Nulls come first, and rows equal in ``order`` are ordered by text.
+    An empty table writes a file without segments. The tokenizer must
     drop white space. Only the driver reads its file.
     """
     ship_by_value(__name__)
     with open(tokenizer_file, encoding="utf-8") as file:
         # A Python worker keeps its copy from task to task, and with it the encoder and the words that it remembers.
         shared = docs.sparkSession.sparkContext.broadcast((file.read(), {}))
-    ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    if by_id:
-        ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = docs.repartitionByRange(*order).sortWithinPartitions(*order, "text")
+    ordered = ordered.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     ordered.mapInArrow(segment_writer(shared, end_id, segment_tokens), SEGMENT_DDL).write.parquet(path)
 
 
@@ -249,10 +247,10 @@ def read_token(spark: SparkSession, path: str, position: int) -> int:
     return token([level.asDict() for level in row["levels"]], position - row["start"])
 
 
-def token_table(docs: DataFrame, tokenizer_file: str | None = None, by_id: bool = True) -> DataFrame:
+def token_table(docs: DataFrame, tokenizer_file: str | None = None, order: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Write ``docs`` as token files in shared storage, and read them back: doc_id, start, n_tokens, ids_crc32."""
     path = work_dir(docs.sparkSession, "tokens")
-    write_tokens(docs, path, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), by_id=by_id)
+    write_tokens(docs, path, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), order=order)
     return read_tokens(docs.sparkSession, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )

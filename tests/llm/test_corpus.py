@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -94,6 +95,30 @@ def test_benchmark_items_are_found(docs, spark):
     assert decontamination.without_leaks(table, benchmark.limit(0)).count() == len(texts) + 1
 
 
+def test_similar_passages_are_found(docs, spark):
+    """All windows of every text against all items, without fingerprints."""
+    rng = random.Random(16)
+    items = [prose(rng, rng.choice([8, 15, 40, 120, 300])) for _ in range(60)]
+    texts = []
+    for words in items * 3:
+        some = edited(rng, words, rng.randint(0, max(1, len(words) // 40)))
+        cut = rng.randint(0, len(words) // 20)
+        texts.append(prose(rng, rng.randint(0, 30)) + some[cut:] + prose(rng, rng.randint(0, 30)))
+    runs = lambda w: Counter(tuple(w[i : i + 5]) for i in range(len(w) - 4))
+
+    def similar(text, words):
+        own, n = runs(words), len(words)
+        windows = (runs(text[i : i + n]) for i in range(max(1, len(text) - n + 1)))
+        return any((own & w).total() >= 0.8 * (own | w).total() for w in windows)
+
+    expected = {(i, i % 60) for i, text in enumerate(texts) if similar(text, items[i % 60])}
+    table = docs((i, " ".join(text)) for i, text in enumerate(texts))
+    keys = {r["key"]: r["doc_id"] for r in table.selectExpr("doc_id", "xxhash64(text) as key").collect()}
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id bigint, text string")
+    found = {(keys[r["text_key"]], r["item_id"]) for r in decontamination.find_leaks(table, benchmark).collect()}
+    assert len(expected) > 100 and found <= expected and len(found) >= 0.97 * len(expected)
+
+
 def test_shards_are_contiguous_and_even(docs, spark, tmp_path):
     rng = random.Random(7)
     rows = [(i, "é" * rng.randint(0, 60)) for i in range(2000)] + [(None, None), (5, "x"), (5, "x")]
@@ -129,8 +154,10 @@ def test_mix_meets_its_targets(docs):
     again = mixing.with_mix(table.repartition(7), "mix", shards=5).collect()
     assert sorted(map(str, again)) == sorted(map(str, found))
     mixed = mixing.mixed_corpus(table)
-    assert mixed.columns == table.columns and mixed.count() == sum(len(r["mix"]["shards"]) for r in found)
+    assert mixed.columns == [*table.columns, *mixing.ORDER] and mixed.count() == sum(len(r["mix"]["shards"]) for r in found)
     assert mixing.mixed_corpus(docs([])).count() == 0
+    clashing = docs([(1, "a b", None, "s", 7)], "doc_id bigint, text string, `_plan` string, source string, `shard.place` int")
+    assert [r["shard.place"] for r in mixing.mixed_corpus(clashing).collect()] == [7]
 
 
 def test_blocks_are_dealt_exactly(spark):
