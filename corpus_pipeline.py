@@ -27,13 +27,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take each source's documents as often as its weight asks for, shuffled."""
+    """Take each source's documents as often as its weight asks for, with the order of the mix."""
     return mixing.mixed_corpus(docs)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Write the mix as token files, in its shuffled order, and list the documents in them."""
-    return tokens.token_table(docs, by_id=False)
+    """Write the mix as token files, shard by shard and shuffled within shards, and list the documents in them."""
+    return tokens.token_table(docs, order=mixing.ORDER)
 
 
 STAGES = [
