@@ -6,7 +6,6 @@ from labelled documents by counting in Spark, and its size depends only on the
 number of hash buckets and languages, so it is broadcast.
 """
 
-import re
 
 import numpy as np
 import pandas as pd
@@ -23,7 +22,6 @@ SMOOTHING = 0.1
 #: Texts are scored together up to this many characters; longer ones in pieces.
 PIECE_CHARS = 1 << 20
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def gram_rows(text: str) -> np.ndarray:
@@ -105,7 +103,7 @@ def predicted_language(spark: SparkSession, model: tuple[list[str], np.ndarray])
 
     def predict(texts: pd.Series) -> pd.DataFrame:
         langs, logs = known.value
-        readable = [t if t and langs and LETTER.search(t) else "" for t in texts]
+        readable = [t if t and langs and any(map(str.isalpha, t)) else "" for t in texts]
         sums = np.zeros((len(readable), max(1, len(langs))))
         for numbers, text, starts in pieces(readable):
             scores = logs[gram_rows(text)].sum(axis=1)

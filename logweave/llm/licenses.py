@@ -80,7 +80,11 @@ def find_notices():
                     near = pattern.search(line, max(0, start - errors - 1), start + len(notice) + errors + 1)
                     if near and sum(near.fuzzy_counts):
                         found.setdefault((near.start(), notice), sum(near.fuzzy_counts))
-        return len(words), [(line.count(" ", 0, at) - 1, notice, e) for (at, notice), e in sorted(found.items())]
+        placed, word, counted = [], -1, 0
+        for (at, notice), errors in sorted(found.items()):
+            word, counted = word + line.count(" ", counted, at), at
+            placed.append((word, notice, errors))
+        return len(words), placed
 
     return find
 
@@ -111,7 +115,8 @@ def report_notices():
 def find_licenses(docs: DataFrame) -> DataFrame:
     """Words, notices and labels per row of ``docs``; ``spans`` lists label:word:errors.
 
-    A null or empty text has no words and no labels. An empty table gives no rows.
+    A null or empty text has no words and no labels. Very long texts are read
+    whole, in time that grows with their length. An empty table gives no rows.
     """
     fields = (
         "n_words bigint, n_base bigint, first_word bigint, last_word bigint, "

@@ -9,6 +9,8 @@ cost no more than the pass.
 
 import hashlib
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import ahocorasick
 from pyspark.sql import DataFrame, SparkSession
@@ -158,10 +160,19 @@ def find_spans():
                     if span := parse_number(text, found, 12, 19, luhn):
                         base.append((span[0], 2, span[1]))
         held = sorted(base)
+        starts, reached = [b[0] for b in held], list(accumulate((b[2] for b in held), max))
         # an account that only begins like other data is dropped, but one that holds them is more than they are
         holds = lambda s, b: s[1] == 5 and s[0] < b[0] and b[2] <= s[2]
-        clear = [s for s in more if not any(b[0] < s[2] and s[0] < b[2] and not holds(s, b) for b in held)] if more else []
-        return sorted(held + clear)
+
+        def clear(s: tuple[int, int, int]) -> bool:
+            i = bisect_left(starts, s[2])
+            while i and reached[i - 1] > s[0]:  # only spans around this place
+                i -= 1
+                if held[i][2] > s[0] and not holds(s, held[i]):
+                    return False
+            return True
+
+        return sorted(held + [s for s in more if clear(s)])
 
     return spans
 
@@ -199,7 +210,8 @@ def hide_spans():
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Counts per kind, spans (kind:start:end in code points) and their checksum, per row of ``docs``.
 
-    Null and empty texts have no spans. An empty table gives no rows.
+    Null and empty texts have no spans. Very long texts are read whole, in time
+    that grows with their length. An empty table gives no rows.
     """
     fields = "n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, spans string"
     return map_texts(docs, report_spans, fields)

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -119,7 +120,7 @@ def test_language_of_held_out_texts(spark, docs):
     made = [(i, " ".join(rng.choices(vocabulary[lang], k=12)), lang) for i in range(80) for lang in [("aa", "bb")[i % 2]]]
     table = docs(made)
     model = language.learn_languages(table.where("doc_id < 60"))
-    odd = docs([(900, None), (901, ""), (902, "12 !? 34"), (903, "dolor")])
+    odd = docs([(900, None), (901, ""), (902, "12 !? 34 ½²"), (903, "dolor")])
     found = rows(table.union(odd).select("doc_id", "text", language.predicted_language(spark, model).alias("l")))
     assert all(found[i]["l"]["lang"] == ("aa", "bb")[i % 2] for i in range(60, 80))
     assert [found[i]["l"]["lang"] for i in range(900, 904)] == ["und", "und", "und", "aa"]
@@ -190,3 +191,16 @@ def test_lines_with_edited_words_go(docs):
     expected = {i for i, a in enumerate(plain) if any(similar(a, b) for b in plain[:i])}
     found = {r["doc_id"] for r in remove_repeated_lines(docs(enumerate(lines))).where("n_removed = 1").collect()}
     assert len(expected) > 150 and found == expected
+
+
+def test_spans_and_notices_take_linear_time():
+    pair = 'token="9f8e7d6c5b4a" me@host.org mit license '  # made up for the test
+    spans, notices = personal_data.find_spans(), licenses.find_notices()
+    times = []
+    for n in (4000, 32_000):
+        began = time.process_time()
+        assert len(spans(pair * n)) == 2 * n
+        n_words, found = notices(pair * n)
+        assert len(found) == n and found[-1][:2] == (n_words - 2, "mit license")
+        times.append(time.process_time() - began)
+    assert times[1] < 24 * times[0]
