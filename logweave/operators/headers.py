@@ -34,7 +34,8 @@ def is_header(line: Column, pattern: str = HEADER_PATTERN) -> Column:
     return line.rlike(pattern)
 
 
-_SEP = "\u0001"
+#: Between the fields of a header; no line holds it.
+_SEP = "\n"
 
 
 def header_fields(line: Column, header: HeaderFormat = CI_HEADER) -> dict:

@@ -17,11 +17,12 @@ state ``(level, tags, ignored)``. Chaining one ``when`` per rule instead makes
 the plan grow exponentially once a filter on ``level`` is pushed through it.
 """
 
-import re
 from dataclasses import dataclass
 from typing import Optional
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.text import user_regex
@@ -59,7 +60,7 @@ class Rule:
         return None
 
     def problem(self) -> Optional[str]:
-        """Why the rule can never change an event, or None when it is usable."""
+        """Why the rule can never change an event, its patterns aside, or None."""
         action = "ignore" if self.action is None else self.action
         if action not in ACTIONS:
             return f"unknown action '{action}'"
@@ -67,13 +68,6 @@ class Rule:
             return "tag rule without a tag"
         if action == "set_level" and not self.set_level:
             return "set_level rule without a level"
-        for field in ("logger_regex", "message_regex", "stack_regex"):
-            pattern = getattr(self, field)
-            if pattern:
-                try:
-                    re.compile(pattern)
-                except re.error as exc:
-                    return f"{field} does not compile: {exc}"
         if self.template_id is not None and self.template_id < 1:
             return f"template_id {self.template_id} never occurs (ids start at 1)"
         return None
@@ -175,9 +169,11 @@ def apply_rules(events: DataFrame, rules, template_col: str = "template_id",
                 track_hits: bool = False) -> DataFrame:
     """Apply the ordered ruleset; replaces ``level`` and sets ``tags`` and ``ignored``.
 
+    Raises ValueError, before any event is read, if a pattern cannot be used.
     With ``track_hits`` an array ``rule_hits`` holds, per rule in order, 0 (no
     match), 1 (matched, no effect) or 2 (matched and acted).
     """
+    require_patterns(events.sparkSession, rules)
     active_rules = rules if track_hits else [r for r in rules if r.effective_action]
     state = _fold(active_rules, template_col, track_hits)
     out = events.withColumn("_rules", state)
@@ -192,13 +188,35 @@ def apply_rules(events: DataFrame, rules, template_col: str = "template_id",
     return out.select(*selected)
 
 
-def validate(rules) -> list:
-    """``(rule, problem)`` for every rule; problem is None when the rule is usable."""
-    return [(r, r.problem()) for r in rules]
+REGEX_FIELDS = ("logger_regex", "message_regex", "stack_regex")
+_accepted: set[str] = set()
+
 
+def refused_patterns(spark: SparkSession, patterns) -> set:
+    """Those of ``patterns`` that Spark cannot search with. All are tried at once, and one by one only if that fails."""
+    new = sorted(set(patterns) - _accepted)
+    if not new:
+        return set()
+    try:
+        text = spark.range(1).select(F.col("id").cast("string").alias("text"))
+        text.select(*[F.col("text").rlike(user_regex(p)) for p in new]).collect()
+    except (PySparkException, Py4JJavaError):
+        return {new[0]} if len(new) == 1 else set().union(*(refused_patterns(spark, [p]) for p in new))
+    _accepted.update(new)
+    return set()
 
-def require_valid(rules) -> None:
-    """Refuse a ruleset holding a rule that can never act."""
-    bad = [(r.rule_no, r.name, p) for r, p in validate(rules) if p]
-    if bad:
-        raise ValueError(f"unusable rules: {bad}")
+
+def validate(spark: SparkSession, rules) -> list:
+    """``(rule, problem)`` for every rule; problem is None when the rule is usable."""
+    patterns = lambda r: [(f, getattr(r, f)) for f in REGEX_FIELDS if getattr(r, f)]
+    refused = refused_patterns(spark, [p for r in rules for _, p in patterns(r)])
+    unreadable = lambda r: next((f"{f} is no valid pattern: {p}" for f, p in patterns(r) if p in refused), None)
+    return [(r, unreadable(r) or r.problem()) for r in rules]
+
+
+def require_patterns(spark: SparkSession, rules) -> None:
+    """Refuse a ruleset that would end the run, because Spark cannot search with one of its patterns."""
+    refused = refused_patterns(spark, [getattr(r, f) for r in rules for f in REGEX_FIELDS if getattr(r, f)])
+    if refused:
+        bad = [f"{r.rule_no} ({r.name})" for r in rules if refused & {getattr(r, f) for f in REGEX_FIELDS}]
+        raise ValueError(f"rules with invalid patterns: {', '.join(bad)}")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from logweave.operators.assembly import DEFAULT_CHUNK_LINES
 from logweave.operators.events import BASE_COLUMNS, EVENT_COLUMNS, parse_events, template_input
 from logweave.operators.headers import CI_HEADER, HeaderFormat
+from logweave.operators.known_templates import KnownTemplates, label
 from logweave.operators.masking import mask
 from logweave.operators.mining import DEFAULT_SIMILARITY, assign, mine
 from logweave.operators.rules import apply_rules, load_rules
@@ -27,6 +28,8 @@ class Settings:
     chunk_lines: int = DEFAULT_CHUNK_LINES
     similarity: float = DEFAULT_SIMILARITY
     header: HeaderFormat = CI_HEADER
+    #: Stored templates for events that are labelled as they arrive.
+    templates: KnownTemplates | None = None
 
 
 def parsed_events(rows: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -62,12 +65,13 @@ def analyze(rows: DataFrame, rules, settings: Settings = Settings(), keep_extra:
 
 
 def analyze_without_templates(rows: DataFrame, rules, settings: Settings = Settings()) -> DataFrame:
-    """Events with rules applied but no template mining (template columns null)."""
+    """Events with rules applied but no template mining.
+
+    They are labelled with the stored templates of ``settings``; without any,
+    the template columns are null.
+    """
     ev = parsed_events(rows, settings)
-    ev = (
-        ev.withColumn("template_id", F.lit(None).cast("bigint"))
-        .withColumn("template", F.lit(None).cast("string"))
-    )
+    ev = label(ev, settings.templates, settings.similarity) if settings.templates else untemplated(ev)
     return apply_rules(ev, rules).select(*EVENT_COLUMNS, "masked")
 
 
@@ -85,7 +89,8 @@ def events_table(spark: SparkSession, tables_dir: str, settings: Settings = Sett
     return analyze(load(spark, tables_dir, "ci_log_lines"), ruleset(spark, tables_dir), settings, keep_extra)
 
 
-def ruled_events(spark: SparkSession, tables_dir: str, settings: Settings = Settings()) -> DataFrame:
+def ruled_events(spark: SparkSession, tables_dir: str, settings: Settings = Settings(),
+                 keep_masked: bool = False) -> DataFrame:
     """Events with their final level and ignored flag, for reports that show neither templates nor tags.
 
     Templates are mined only if a rule ignores or re-levels events by template.
@@ -93,10 +98,13 @@ def ruled_events(spark: SparkSession, tables_dir: str, settings: Settings = Sett
     rules = ruleset(spark, tables_dir)
     unseen = ["template_id", "template", "tags"]
     if any(r.template_id is not None and r.effective_action != "tag" for r in rules):
-        return events_table(spark, tables_dir, settings).drop(*unseen)
+        found = events_table(spark, tables_dir, settings, keep_extra=keep_masked)
+        return found.drop(*unseen, "n_lines", "template_input")
     rows = load(spark, tables_dir, "ci_log_lines")
     ev = untemplated(parsed_events(rows, settings))
-    return apply_rules(ev, [r for r in rules if r.template_id is None]).select(*EVENT_COLUMNS).drop(*unseen)
+    return apply_rules(ev, [r for r in rules if r.template_id is None]).select(
+        *EVENT_COLUMNS, *["masked"] * keep_masked
+    ).drop(*unseen)
 
 
 def untemplated(events: DataFrame) -> DataFrame:

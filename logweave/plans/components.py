@@ -28,7 +28,7 @@ from logweave.functions.text import host_of
 from logweave.functions.timestamps import US_PER_DAY, epoch_us
 from logweave.operators import analytics as A
 from logweave.operators.bandjoin import interval_join
-from logweave.plans.analysis import events_table, load
+from logweave.plans.analysis import load, ruled_events
 from logweave.session import stable
 from logweave.sources.syslog import syslog_records
 
@@ -110,6 +110,6 @@ def components(fatal_events: DataFrame, records: DataFrame, gap_s: float = GAP_S
 def incident_components(spark: SparkSession, tables_dir: str, gap_s: float = GAP_S) -> DataFrame:
     """Connected groups of fatal CI events and syslog records within ``gap_s``."""
     # The fatal events feed several branches of the plan; materialize them once.
-    fatal = stable(A.fatal(events_table(spark, tables_dir)).select("source", "line_start", "timestamp"))
+    fatal = stable(A.fatal(ruled_events(spark, tables_dir)).select("source", "line_start", "timestamp"))
     recs = syslog_records(load(spark, tables_dir, "syslog_lines")).select("source", "line_no", "timestamp")
     return components(fatal, recs, gap_s)

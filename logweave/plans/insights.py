@@ -15,7 +15,7 @@ from logweave.functions.timestamps import parse_header_timestamp
 from logweave.functions.text import is_blank
 from logweave.operators.masking import mask
 from logweave.operators.mining import mine
-from logweave.plans.analysis import events_table, load
+from logweave.plans.analysis import events_table, load, ruled_events
 from logweave.session import keep, ship_by_value
 from logweave.sources.lines import distinct_lines
 from logweave.sources.syslog import syslog_records
@@ -48,7 +48,7 @@ def tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exception_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active events per leading throwable type of their stack trace."""
-    ev = A.active(events_table(spark, tables_dir)).withColumn("throwable", throwable_type(F.col("stack_trace")))
+    ev = A.active(ruled_events(spark, tables_dir)).withColumn("throwable", throwable_type(F.col("stack_trace")))
     return ev.where(F.col("throwable").isNotNull()).groupBy("throwable").agg(
         F.count(F.lit(1)).alias("events"),
         F.countDistinct("source").alias("sources"),
@@ -85,7 +85,7 @@ def new_templates_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active events per UTC day, file and final level."""
-    ev = A.active(events_table(spark, tables_dir)).where(F.col("timestamp").isNotNull())
+    ev = A.active(ruled_events(spark, tables_dir)).where(F.col("timestamp").isNotNull())
     return ev.groupBy(utc_day(F.col("timestamp")).alias("day"), "source", "level").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -215,9 +215,7 @@ def approx_top(active_masked: DataFrame, k: int = 12, epsilon: float = 0.001) ->
 
 def approx_top_messages(spark: SparkSession, tables_dir: str, k: int = 12) -> DataFrame:
     """Estimated 12 most frequent masked messages among active events."""
-    from logweave.plans.analysis import Settings
-    ev = A.active(events_table(spark, tables_dir, Settings(), keep_extra=True))
-    return approx_top(ev, k)
+    return approx_top(A.active(ruled_events(spark, tables_dir, keep_masked=True)), k)
 
 
 def approx_distinct_messages_per_template(spark: SparkSession, tables_dir: str) -> DataFrame:

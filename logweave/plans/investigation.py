@@ -7,7 +7,7 @@ from logweave.functions.text import host_of
 from logweave.functions.timestamps import epoch_us, parse_moment, utc_hour, utc_text
 from logweave.operators import analytics as A
 from logweave.operators.mining import cluster_distinct_texts, mine
-from logweave.plans.analysis import Settings, events_table, load, parsed_events
+from logweave.plans.analysis import Settings, load, parsed_events, ruled_events
 from logweave.plans.correlation import _incidents, _records, incident_event_rows, incident_record_rows
 from logweave.session import keep
 from logweave.sinks.reports import event_line, syslog_match_line
@@ -151,7 +151,7 @@ def incident_context_bundles(spark: SparkSession, tables_dir: str, settings: Set
     threshold, so its size is bounded by the window, not by the data.
     """
     incidents = _incidents(spark, tables_dir)
-    events = events_table(spark, tables_dir, settings)
+    events = ruled_events(spark, tables_dir, settings)
     fatal_rows = incident_event_rows(A.fatal(events), incidents).select(
         "incident_id", F.lit(0).alias("part"), F.col("t_us").alias("pos"),
         F.concat(

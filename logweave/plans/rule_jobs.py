@@ -93,7 +93,7 @@ def rule_coverage_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_ruleset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each rule with whether it can ever change an event, and why not."""
-    rows = [(r.rule_no, r.name, p is None, p) for r, p in validate(ruleset(spark, tables_dir))]
+    rows = [(r.rule_no, r.name, p is None, p) for r, p in validate(spark, ruleset(spark, tables_dir))]
     return spark.createDataFrame(rows, "rule_no int, name string, usable boolean, problem string")
 
 

@@ -26,12 +26,15 @@ before it. Re-running a batch id overwrites that batch's folders, so a restart
 from the checkpoint neither loses nor duplicates rows.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.patterns import FATAL_LEVELS
 from logweave.functions.timestamps import US_PER_HOUR
 from logweave.operators.events import EVENT_SCHEMA
+from logweave.operators.known_templates import KnownTemplates, newest_version
 from logweave.plans.analysis import Settings, analyze_without_templates
 from logweave.session import keep
 from logweave.sources.lines import distinct_lines
@@ -51,6 +54,7 @@ SCHEMAS = {
     "messages": "masked string, first_received_at timestamp, source string, line_start bigint, batch_id long, bucket int",
     "level_counts": "level string, count long, batch_id long",
     "progress": "clock long, closed_until long, batch_id long",
+    "templates": "path string, version long, batch_id long",
     "hourly": "hour timestamp, masked string, count long, batch_id long",
 }
 
@@ -230,10 +234,28 @@ def _emit_closed_hours(store: EventStore, batch_id: int, rows: DataFrame,
     counts.write.mode("overwrite").parquet(store.path("hourly", batch_id))
 
 
+def _chosen_templates(store: EventStore, path: str) -> KnownTemplates:
+    """The version that the store was started with, or now the newest one."""
+    chosen = store.read("templates").first()
+    if chosen is None:
+        version = newest_version(store.spark, path)
+        store.spark.createDataFrame([(path, version)], "path string, version long").coalesce(1).write.parquet(
+            store.path("templates", 0)
+        )
+        return KnownTemplates(path, version)
+    return KnownTemplates(chosen.path, chosen.version)
+
+
 def start_ingest(lines_stream: DataFrame, rules, root: str, checkpoint: str,
-                 settings: Settings = Settings(), available_now: bool = True):
-    """Start the ingestion query; returns ``(query, store)``."""
+                 settings: Settings = Settings(), available_now: bool = True, templates: str = None):
+    """Start the ingestion query; returns ``(query, store)``.
+
+    With ``templates``, a folder of stored templates, events are labelled with
+    its newest version. The store keeps to that version when it is restarted.
+    """
     store = EventStore(lines_stream.sparkSession, root)
+    if templates:
+        settings = replace(settings, templates=_chosen_templates(store, templates))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         process_batch(store, rules, batch, batch_id, settings)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.text import format_delay
 from logweave.functions.timestamps import parse_moment, render_local, utc_day, utc_hour
+from logweave.operators.headers import parse_headers
 from logweave.operators.masking import mask
 from logweave.operators.mining import cluster_texts
 
@@ -111,3 +112,10 @@ def test_utc_text(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == ["2025-09-04 15:33:20.123456", "1970-01-01 00:00:00.000000", "1969-12-31 23:59:59.999999"]
+
+
+def test_control_characters_stay_in_header_fields(spark):
+    line = "2025-09-03 04:05:06.123+0000 [id=17]\tSEVERE\tci.a\u0001b#run: some\u0001text"
+    row = spark.createDataFrame([("f", 1, line)], "source string, line_no long, line string")
+    got = parse_headers(row).first()
+    assert (got.is_header, got.message) == (True, "some\u0001text") and got.method == "run" and got.logger == "ci.a\u0001b"

@@ -115,6 +115,6 @@ def test_log_files_to_reports(spark, tmp_path):
     events = log_files.analyze_log_files(spark, f"{tmp_path}/ci", f"{tmp_path}/sys", rules, str(out))
     got = sorted((r.source, r.line_start, r.line_end, r.level, r.ignored, r.syslog_matches) for r in events.collect())
     assert got == [("web-1/ci.log", 2, 3, "SEVERE", False, 1), ("web-1/ci.log", 4, 4, "INFO", True, 0)]
-    [match] = [line for part in out.glob("sys-match-fatal/*/part-*") for line in part.read_text().splitlines()]
-    assert match == "line 2 [delay: -5.5] 2025-09-03T04:05:00.5+00:00 web-1 sshd[1]: hello"
+    [match] = [line for part in out.glob("sys-match-fatal/*/*/part-*") for line in part.read_text().splitlines()]
+    assert match == "[delay: -5.5] 2025-09-03T04:05:00.5+00:00 web-1 sshd[1]: hello"
     assert {p.name for p in out.iterdir()} == {"events", "level-counts", "top-12-messages", "fatal-events", "sys-match-fatal"}

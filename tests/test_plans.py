@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tables_dir import data_dir
 from logweave.operators.rules import apply_rules, rules_from_rows
+from logweave.plans import analysis, components, correlation, insights, investigation, reports, rule_jobs
 from logweave.plans.analysis import events_table
 from logweave.plans.correlation import _incidents, _records, fatal_pairs, incident_event_rows
 
@@ -60,10 +61,36 @@ def test_python_runs_only_in_clustering(spark):
     assert _python_nodes(cluster_distinct_texts(parsed)) == 1
 
 
-def test_reports_without_templates_do_not_mine(spark):
-    from logweave.plans import correlation, reports, rule_jobs
-
-    jobs = [reports.level_counts, reports.active_events, reports.fatal_events, reports.in_window]
-    for job in [*jobs, rule_jobs.rule_ignore, rule_jobs.rule_set_level, correlation.incident_windows]:
-        plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
-        assert "Pandas" not in plan and "template_id" not in plan.split("\n")[0], job.__name__
+def test_reports_without_templates_do_not_mine(spark, monkeypatch, tmp_path):
+    def mine(*args):
+        raise AssertionError("no template is asked for")
+
+    monkeypatch.setattr(analysis, "mine", mine)
+    folder = data_dir("sf0.001")
+    jobs = [
+        reports.level_counts, reports.active_events, reports.fatal_events, reports.in_window,
+        rule_jobs.rule_ignore, rule_jobs.rule_set_level, correlation.incident_windows,
+        insights.exception_type_counts, insights.daily_level_counts, insights.approx_top_messages,
+        correlation.incident_level_counts, correlation.fatal_event_context,
+        components.incident_components, investigation.incident_context_bundles,
+    ]
+    for job in jobs:
+        assert "template_id" not in job(spark, folder).columns, job.__name__
+
+    fatal = reports.report_fatal_events(spark, folder, str(tmp_path / "fatal"))
+    written = spark.read.text(str(tmp_path / "fatal" / "fatal-events"))
+    assert written.count() == fatal.count() > 0 and written.columns == ["value", "source"]
+    near = reports.report_window_events(spark, folder, out_dir=str(tmp_path / "window"))
+    assert spark.read.text(str(tmp_path / "window" / "*")).count() == near.count()
+
+
+def test_every_incident_and_fatal_event_has_its_own_report(spark, tmp_path):
+    folder = data_dir("sf0.01")
+    rows = correlation.incident_investigation(spark, folder, str(tmp_path / "incidents"))
+    expected = {(r.kind, r.incident_id): r["count"] for r in rows.groupBy("kind", "incident_id").count().collect()}
+    written = spark.read.text(str(tmp_path / "incidents" / "reports")).groupBy("kind", "incident_id").count()
+    assert {(r.kind, r.incident_id): r["count"] for r in written.collect()} == expected
+    pairs = correlation.fatal_syslog_correlation(spark, folder, out_dir=str(tmp_path / "fatal"))
+    expected = {(r.source, r.line_start): r["count"] for r in pairs.groupBy("source", "line_start").count().collect()}
+    written = spark.read.text(str(tmp_path / "fatal" / "sys-match-fatal")).groupBy("source", "line_start").count()
+    assert {(r.source, r.line_start): r["count"] for r in written.collect()} == expected

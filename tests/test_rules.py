@@ -1,8 +1,9 @@
+import pytest
 from pyspark.sql import functions as F
 
 from brute import apply_rules as brute_apply
 from tables_dir import data_dir
-from logweave.operators.rules import apply_rules, load_rules, rules_from_rows
+from logweave.operators.rules import apply_rules, load_rules, rules_from_rows, validate
 from logweave.plans.analysis import Settings, parsed_events, with_templates
 from logweave.plans.rule_jobs import rule_hit_counts, validate_ruleset
 from logweave.sources.tables import read_table
@@ -63,3 +64,16 @@ def test_rule_hit_counts_laws(spark):
     assert all(r.acted <= r.matched for r in rows)
     assert by_no[180].matched == 0
     assert by_no[160].acted == 0 and by_no[120].acted == 0
+
+
+def test_patterns_that_spark_refuses_stop_the_run(spark):
+    rules = rules_from_rows([
+        {"rule_no": 1, "name": "fine", "message_regex": r"\p{Lu}+"},
+        {"rule_no": 2, "name": "named", "message_regex": "(?P<n>a)"},
+        {"rule_no": 3, "name": "open", "logger_regex": "("},
+    ])
+    assert [problem is None for _, problem in validate(spark, rules)] == [True, False, False]
+    frame = spark.createDataFrame([("l", "A", None, "INFO")], "logger string, message string, stack_trace string, level string")
+    with pytest.raises(ValueError, match=r"2 \(named\), 3 \(open\)"):
+        apply_rules(frame, rules)
+    assert apply_rules(frame, rules[:1]).first().ignored
