@@ -71,7 +71,7 @@ def analyze_without_templates(rows: DataFrame, rules, settings: Settings = Setti
     the template columns are null.
     """
     ev = parsed_events(rows, settings)
-    ev = label(ev, settings.templates, settings.similarity) if settings.templates else untemplated(ev)
+    ev = label(keep(ev), settings.templates, settings.similarity) if settings.templates else untemplated(ev)
     return apply_rules(ev, rules).select(*EVENT_COLUMNS, "masked")
 
 
