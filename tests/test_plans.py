@@ -84,7 +84,7 @@ def test_reports_without_templates_do_not_mine(spark, monkeypatch, tmp_path):
     assert spark.read.text(str(tmp_path / "window" / "*")).count() == near.count()
 
 
-def test_every_incident_and_fatal_event_has_its_own_report(spark, tmp_path):
+def test_every_incident_has_its_reports_and_every_fatal_event_its_section(spark, tmp_path):
     folder = data_dir("sf0.01")
     rows = correlation.incident_investigation(spark, folder, str(tmp_path / "incidents"))
     expected = {(r.kind, r.incident_id): r["count"] for r in rows.groupBy("kind", "incident_id").count().collect()}
@@ -92,5 +92,7 @@ def test_every_incident_and_fatal_event_has_its_own_report(spark, tmp_path):
     assert {(r.kind, r.incident_id): r["count"] for r in written.collect()} == expected
     pairs = correlation.fatal_syslog_correlation(spark, folder, out_dir=str(tmp_path / "fatal"))
     expected = {(r.source, r.line_start): r["count"] for r in pairs.groupBy("source", "line_start").count().collect()}
-    written = spark.read.text(str(tmp_path / "fatal" / "sys-match-fatal")).groupBy("source", "line_start").count()
+    written = spark.read.text(str(tmp_path / "fatal" / "sys-match-fatal"))
+    section = F.regexp_extract("value", "^line ([0-9]+) \\[delay", 1).cast("long").alias("line_start")
+    written = written.groupBy("source", section).count()
     assert {(r.source, r.line_start): r["count"] for r in written.collect()} == expected
