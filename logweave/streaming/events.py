@@ -39,7 +39,7 @@ from logweave.plans.analysis import Settings, analyze_without_templates
 from logweave.session import keep
 from logweave.sources.lines import distinct_lines
 from logweave.sources.tables import LINE_SCHEMA, read_folder
-from logweave.streaming.batches import bucket_of, start, stored_before
+from logweave.streaming.batches import bucket_of, by_bucket, start, stored_before, write_buckets
 
 EVENT_VERSION_SCHEMA = f"{EVENT_SCHEMA}, masked string, first_received_at timestamp, batch_id long, bucket int"
 ALERT_SCHEMA = (
@@ -112,7 +112,7 @@ def process_batch(store: EventStore, rules, rows: DataFrame, batch_id: int,
     lines = keep(lines.withColumn("bucket", bucket_of(F.col("source"))))
     stored = stored_before(store.read("lines", exclude=batch_id), lines)
     fresh = lines.join(stored, ["source", "line_no"], "left_anti")
-    fresh.write.mode("overwrite").partitionBy("bucket").parquet(store.path("lines", batch_id))
+    write_buckets(by_bucket(fresh, "line_no"), store.path("lines", batch_id))
 
     earliest = store.written("lines", batch_id).groupBy("source").agg(F.min("line_no").alias("first_new"))
     # At most one value per bucket: every later read is limited to these partitions.
@@ -130,9 +130,7 @@ def _rebuild(store: EventStore, rules, earliest: DataFrame, buckets, batch_id: i
     starts = keep(earliest.join(owners, "source", "left").select(
         "source", F.coalesce("owner", F.lit(0).cast("long")).alias("start")
     ))
-    starts.withColumn("bucket", bucket_of(F.col("source"))).write.mode("overwrite").partitionBy("bucket").parquet(
-        store.path("covers", batch_id)
-    )
+    write_buckets(by_bucket(starts.withColumn("bucket", bucket_of(F.col("source")))), store.path("covers", batch_id))
 
     lowest = starts.agg(F.min("start")).first()[0]
     stored = store.read("lines", buckets=buckets).where(F.col("line_no") >= lowest)
@@ -140,9 +138,8 @@ def _rebuild(store: EventStore, rules, earliest: DataFrame, buckets, batch_id: i
     rebuilt = analyze_without_templates(region.select("source", "line_no", "line", "received_at"), rules, settings)
     arrivals = region.select("source", F.col("line_no").alias("line_start"), F.col("received_at").alias("first_received_at"))
     rebuilt = rebuilt.join(arrivals, ["source", "line_start"], "left")
-    rebuilt.withColumn("bucket", bucket_of(F.col("source"))).write.mode("overwrite").partitionBy("bucket").parquet(
-        store.path("events", batch_id)
-    )
+    rebuilt = rebuilt.withColumn("bucket", bucket_of(F.col("source")))
+    write_buckets(by_bucket(rebuilt, "line_start"), store.path("events", batch_id))
     rebuilt = store.written("events", batch_id)
 
     replaced = before.join(starts, "source").where(F.col("line_start") >= F.col("start"))
@@ -171,9 +168,8 @@ def _append_alerts(store: EventStore, batch_id: int, rebuilt: DataFrame, buckets
     alerts = fatal.join(seen, ["source", "line_start"], "left_anti").select(
         "source", "line_start", "timestamp", "level", "message", "first_received_at"
     )
-    alerts.withColumn("bucket", bucket_of(F.col("source"))).write.mode("overwrite").partitionBy("bucket").parquet(
-        store.path("alerts", batch_id)
-    )
+    alerts = alerts.withColumn("bucket", bucket_of(F.col("source")))
+    write_buckets(by_bucket(alerts, "line_start"), store.path("alerts", batch_id))
 
 
 def _append_new_messages(store: EventStore, batch_id: int, rebuilt: DataFrame) -> None:
@@ -191,7 +187,7 @@ def _append_new_messages(store: EventStore, batch_id: int, rebuilt: DataFrame) -
     ))
     buckets = [r.bucket for r in firsts.select("bucket").distinct().collect()]
     fresh = firsts.join(store.read("messages", batch_id, buckets), "masked", "left_anti")
-    fresh.write.mode("overwrite").partitionBy("bucket").parquet(store.path("messages", batch_id))
+    write_buckets(by_bucket(fresh), store.path("messages", batch_id))
 
 
 def new_message_alerts(store: EventStore) -> DataFrame:

@@ -1,6 +1,8 @@
 """Streams fed a few made-up lines per delivery. Every delivery restarts the query."""
 
+from collections import Counter
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,3 +113,17 @@ def test_incident_window_of_four_days(spark, ci, tmp_path):
     assert windows(store) == [(1, 1), (1, 2), (1, 8), (4, 9)]
     store = ci.deliver(CI, {5: header(day)}, hours=24 * 20)
     assert windows(store) == [(1, 1), (1, 2), (1, 5), (1, 8), (4, 9)]
+
+
+def files_per_bucket(store, part):
+    """The most files that one delivery added to a bucket."""
+    return max(Counter(file.parent for file in Path(store.root, part).rglob("*.parquet")).values())
+
+
+def test_events_add_one_file_to_a_bucket(ci):
+    words = [f"{a}{b}" for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmnopqrst"]
+    store = ci.deliver(CI, {n: header(n, text=f"lost {word}") for n, word in enumerate(words, 1)})
+    assert store.view().count() == len(words)
+    assert {part: files_per_bucket(store, part) for part in ("lines", "events", "alerts", "messages")} == {
+        "lines": 1, "events": 1, "alerts": 1, "messages": 1,
+    }
