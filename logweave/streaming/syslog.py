@@ -14,7 +14,7 @@ from logweave.session import keep
 from logweave.sources.lines import distinct_lines
 from logweave.sources.syslog import parse_syslog, quarantine_syslog
 from logweave.sources.tables import read_folder
-from logweave.streaming.batches import bucket_of, start, stored_before
+from logweave.streaming.batches import bucket_of, by_bucket, start, stored_before, write_buckets
 
 RECORD_SCHEMA = (
     "source string, line_no bigint, timestamp timestamp, system string, message string, raw string, "
@@ -46,10 +46,9 @@ def process_batch(store: SyslogStore, rows: DataFrame, batch_id: int) -> None:
     lines = distinct_lines(rows.select("source", "line_no", "line", "received_at"))
     lines = keep(lines.withColumn("bucket", bucket_of(F.col("source"))))
     seen = read_folder(store.spark, store.path("seen"), SEEN_SCHEMA).where(F.col("batch_id") != batch_id)
-    fresh = keep(lines.join(stored_before(seen, lines), ["source", "line_no"], "left_anti"))
-    fresh.select("source", "line_no", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
-        store.path("seen", batch_id)
-    )
+    fresh = lines.join(stored_before(seen, lines), ["source", "line_no"], "left_anti")
+    fresh = keep(by_bucket(fresh, "line_no"))
+    write_buckets(fresh.select("source", "line_no", "bucket"), store.path("seen", batch_id))
     fresh = fresh.drop("bucket")
     parse_syslog(fresh).write.mode("overwrite").parquet(store.path("records", batch_id))
     quarantine_syslog(fresh).write.mode("overwrite").parquet(store.path("quarantine", batch_id))

@@ -127,3 +127,9 @@ def test_events_add_one_file_to_a_bucket(ci):
     assert {part: files_per_bucket(store, part) for part in ("lines", "events", "alerts", "messages")} == {
         "lines": 1, "events": 1, "alerts": 1, "messages": 1,
     }
+
+
+def test_syslog_records_add_one_file_to_a_bucket(host):
+    store = host.deliver(SYSLOG, {n: record(n) for n in range(1, 400)})
+    assert store.records().count() == 399
+    assert files_per_bucket(store, "seen") == 1
