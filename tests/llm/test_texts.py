@@ -9,7 +9,8 @@ from collections import Counter
 import pytest
 
 from logweave.llm import language, licenses, personal_data, quality
-from logweave.llm.line_dedup import edit_distance, plain_words, remove_repeated_lines
+from logweave.llm.graph import connected_groups
+from logweave.llm.line_dedup import edit_distance, find_runs, plain_words, remove_repeated_lines, within_edits
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -193,6 +194,29 @@ def test_lines_with_edited_words_go(docs):
     assert len(expected) > 150 and found == expected
 
 
+def test_a_frequent_line_is_looked_up_once_per_task(docs):
+    line = "a footer that every page of the site repeats, with the name of its owner"
+    made = docs([(i, f"{line}\n{line}") for i in range(15)]).coalesce(1)
+    assert find_runs(made).groupBy("bucket").count().where("count > 1").count() == 0
+
+
+def test_few_edits_agree_with_the_distance():
+    rng = random.Random(5)
+    for _ in range(300):
+        a = bytes(rng.choices(b"abcd ", k=rng.randint(20, 90)))
+        b = bytearray(a)
+        for _ in range(rng.randint(0, 12)):
+            at = rng.randrange(len(b))
+            b[at : at + rng.randint(0, 2)] = bytes(rng.choices(b"abcd ", k=rng.randint(0, 2)))
+        most = 0.1 * max(len(a), len(b))
+        assert within_edits(a, bytes(b), most) == (edit_distance(a, bytes(b)) <= most)
+
+
+def test_a_long_chain_is_one_group(spark):
+    chain = spark.range(1, 400).selectExpr("id * 7919 % 401 a", "(id + 1) * 7919 % 401 b").repartition(4)
+    assert {tuple(r) for r in connected_groups(chain).select("root").distinct().collect()} == {(1,)}
+
+
 def test_spans_and_notices_take_linear_time():
     pair = 'token="9f8e7d6c5b4a" me@host.org mit license '  # made up for the test
     spans, notices = personal_data.find_spans(), licenses.find_notices()
