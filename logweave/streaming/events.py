@@ -214,9 +214,10 @@ def _emit_closed_hours(store: EventStore, batch_id: int, rows: DataFrame,
         return
     clock = max(clocks)
     closed_until = ((clock - close_after_hours * US_PER_HOUR) // US_PER_HOUR) * US_PER_HOUR
-    store.spark.createDataFrame([(clock, closed_until)], "clock long, closed_until long").coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(store.path("progress", batch_id))
+    progress = store.spark.range(1).select(
+        F.lit(clock).cast("long").alias("clock"), F.lit(closed_until).cast("long").alias("closed_until")
+    )
+    progress.coalesce(1).write.mode("overwrite").parquet(store.path("progress", batch_id))
     if last and closed_until <= last.closed_until:
         return
     closing = store.view().where(~F.col("ignored") & (F.col("timestamp") < F.timestamp_micros(F.lit(closed_until))))
@@ -254,7 +255,7 @@ def start_ingest(lines_stream: DataFrame, rules, root: str, checkpoint: str,
         settings = replace(settings, templates=_chosen_templates(store, templates))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        process_batch(store, rules, batch, batch_id, settings)
+        process_batch(EventStore(batch.sparkSession, root), rules, batch, batch_id, settings)
 
     return start(lines_stream, each, checkpoint, available_now), store
 

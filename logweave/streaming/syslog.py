@@ -57,5 +57,8 @@ def process_batch(store: SyslogStore, rows: DataFrame, batch_id: int) -> None:
 def start_ingest(lines_stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
     """Start the syslog ingestion query; returns ``(query, store)``."""
     store = SyslogStore(lines_stream.sparkSession, root)
-    query = start(lines_stream, lambda batch, batch_id: process_batch(store, batch, batch_id), checkpoint, available_now)
-    return query, store
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        process_batch(SyslogStore(batch.sparkSession, root), batch, batch_id)
+
+    return start(lines_stream, each, checkpoint, available_now), store

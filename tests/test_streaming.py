@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from logweave.session import keep
 from logweave.sources.tables import LINE_SCHEMA
-from logweave.streaming import correlation, events, syslog
+from logweave.streaming import batches, correlation, events, syslog
 
 T0 = datetime(2025, 9, 3, 4, 0)
 CI, SYSLOG = "ctl-1/logs/ci.log", "ctl-1/var/log/syslog"
@@ -133,3 +134,17 @@ def test_syslog_records_add_one_file_to_a_bucket(host):
     store = host.deliver(SYSLOG, {n: record(n) for n in range(1, 400)})
     assert store.records().count() == 399
     assert files_per_bucket(store, "seen") == 1
+
+
+def test_small_batch_keeps_few_partitions(spark, tmp_path):
+    spark.range(9).write.parquet(str(tmp_path / "in"))
+    found = []
+
+    def process(batch, batch_id):
+        counts = keep(batch.groupBy("id").count())
+        assert counts.count() == 9
+        found.append(counts.rdd.getNumPartitions())
+
+    stream = spark.readStream.schema("id long").parquet(str(tmp_path / "in"))
+    batches.start(stream, process, str(tmp_path / "checkpoint"), True).awaitTermination()
+    assert found == [1]
