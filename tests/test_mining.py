@@ -3,8 +3,10 @@ from collections import Counter, defaultdict
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tables_dir import data_dir
+from logweave.operators import mining
 from logweave.operators.mining import WILDCARD, cluster_texts
 from logweave.plans import parsing
 
@@ -54,3 +56,20 @@ def test_templates_hold_their_events(spark):
         columns = list(zip(*map(str.split, texts), strict=True))
         assert templates[i].template.split() == [c[0] if len(set(c)) == 1 else WILDCARD for c in columns]
         assert not columns or len(set(columns[0])) == 1 or all(re.search(r"\d", word) for word in columns[0])
+
+
+def test_events_of_a_frequent_text_stay_spread(spark, monkeypatch):
+    monkeypatch.setattr(mining, "FREQUENT_TEXTS", 1)
+    number = F.col("id")
+    text = F.when(number < 900, "often").when(number < 990, F.concat(F.lit("rare "), number % 9)).when(number < 998, "new")
+    events = spark.range(0, 1000, 1, 8).select("id", text.alias("masked")).repartition(8)
+    labels = [("often", 900, 1, "often")] + [(f"rare {i}", 10, 2, "rare <*>") for i in range(9)]
+    mapping = spark.createDataFrame(labels, "masked string, n long, template_id long, template string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = mining.assign(events, mapping).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert Counter((r.template_id, r.template) for r in found) == {(1, "often"): 900, (2, "rare <*>"): 90, (None, None): 10}
+    assert len({r.task for r in found if r.masked == "often"}) == 8
