@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from brute import apply_rules as brute_apply
 from tables_dir import data_dir
-from logweave.operators.rules import apply_rules, load_rules, rules_from_rows, validate
+from logweave.operators.rules import apply_rules, load_rules, places_that_can_hit, rules_from_rows, validate
 from logweave.plans.analysis import Settings, parsed_events, with_templates
 from logweave.plans.rule_jobs import rule_hit_counts, validate_ruleset
 from logweave.sources.tables import read_table
@@ -77,3 +77,17 @@ def test_patterns_that_spark_refuses_stop_the_run(spark):
     with pytest.raises(ValueError, match=r"2 \(named\), 3 \(open\)"):
         apply_rules(frame, rules)
     assert apply_rules(frame, rules[:1]).first().ignored
+
+
+def test_only_rules_that_can_hit_are_applied(spark):
+    rules = rules_from_rows([
+        {"rule_no": 1, "name": "page", "action": "tag", "level": "SEVERE", "tag": "page"},
+        {"rule_no": 2, "name": "raise", "action": "set_level", "set_level": "SEVERE", "message_regex": "down"},
+        {"rule_no": 3, "name": "page-again", "action": "tag", "level": "SEVERE", "tag": "again"},
+    ])
+    ev = spark.createDataFrame(
+        [("INFO", "up"), ("INFO", "down"), ("SEVERE", "up"), (None, None)], "level string, message string"
+    ).withColumn("_hits", places_that_can_hit(rules, "template_id"))
+    assert [r["_hits"] for r in ev.collect()] == [[2], [1, 2], [0, 2], [2]]
+    got = apply_rules(ev.drop("_hits"), rules).collect()
+    assert [(r.level, r.tags) for r in got] == [("INFO", []), ("SEVERE", ["again"]), ("SEVERE", ["page", "again"]), (None, [])]
