@@ -39,7 +39,7 @@ from logweave.plans.analysis import Settings, analyze_without_templates
 from logweave.session import keep
 from logweave.sources.lines import distinct_lines
 from logweave.sources.tables import LINE_SCHEMA, read_folder
-from logweave.streaming.batches import bucket_of, by_bucket, start, stored_before, write_buckets
+from logweave.streaming.batches import at_once, bucket_of, by_bucket, start, stored_before, write_buckets
 
 EVENT_VERSION_SCHEMA = f"{EVENT_SCHEMA}, masked string, first_received_at timestamp, batch_id long, bucket int"
 ALERT_SCHEMA = (
@@ -117,13 +117,15 @@ def process_batch(store: EventStore, rules, rows: DataFrame, batch_id: int,
     earliest = store.written("lines", batch_id).groupBy("source").agg(F.min("line_no").alias("first_new"))
     # At most one value per bucket: every later read is limited to these partitions.
     buckets = [r[0] for r in earliest.select(bucket_of(F.col("source"))).distinct().collect()]
-    if buckets:
-        _rebuild(store, rules, earliest, buckets, batch_id, settings)
-    _emit_closed_hours(store, batch_id, rows)
+    follow_up = _rebuild(store, rules, earliest, buckets, batch_id, settings) if buckets else []
+    at_once(*follow_up, lambda: _emit_closed_hours(store, batch_id, rows))
 
 
-def _rebuild(store: EventStore, rules, earliest: DataFrame, buckets, batch_id: int, settings: Settings) -> None:
-    """Assemble the touched files again, each from the event that holds its earliest new line."""
+def _rebuild(store: EventStore, rules, earliest: DataFrame, buckets, batch_id: int, settings: Settings) -> list:
+    """Assemble the touched files again, each from the event that holds its earliest new line.
+
+    Returns the steps that remain once the events are stored, in any order.
+    """
     before = store.view(exclude=batch_id, buckets=buckets)
     owners = before.select("source", "line_start").join(earliest, "source") \
         .where(F.col("line_start") <= F.col("first_new")).groupBy("source").agg(F.max("line_start").alias("owner"))
@@ -143,9 +145,11 @@ def _rebuild(store: EventStore, rules, earliest: DataFrame, buckets, batch_id: i
     rebuilt = store.written("events", batch_id)
 
     replaced = before.join(starts, "source").where(F.col("line_start") >= F.col("start"))
-    _update_level_counts(store, batch_id, replaced, rebuilt)
-    _append_alerts(store, batch_id, rebuilt, buckets)
-    _append_new_messages(store, batch_id, rebuilt)
+    return [
+        lambda: _update_level_counts(store, batch_id, replaced, rebuilt),
+        lambda: _append_alerts(store, batch_id, rebuilt, buckets),
+        lambda: _append_new_messages(store, batch_id, rebuilt),
+    ]
 
 
 def _update_level_counts(store: EventStore, batch_id: int, replaced: DataFrame, rebuilt: DataFrame) -> None:

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -148,3 +149,17 @@ def test_small_batch_keeps_few_partitions(spark, tmp_path):
     stream = spark.readStream.schema("id long").parquet(str(tmp_path / "in"))
     batches.start(stream, process, str(tmp_path / "checkpoint"), True).awaitTermination()
     assert found == [1]
+
+
+def test_steps_of_a_batch_run_side_by_side():
+    together, done = Barrier(2, timeout=30), []
+
+    def step():
+        together.wait()
+        done.append(1)
+
+    batches.at_once(step, step)
+    assert len(done) == 2
+    with pytest.raises(ZeroDivisionError):
+        batches.at_once(lambda: 1 / 0, lambda: done.append(1))
+    assert len(done) == 3
